@@ -11,13 +11,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybars.operators import evaluation as ev
 from daybars.operators import features as feat
-from daybars.operators import labels, quality
+from daybars.operators import history as hist
+from daybars.operators import labels, merge, payloads, quality, responses
+from daybars.operators.outcomes import run_summary as _run_summary
+from daybars.plans import backfill as backfill_plan
+from daybars.plans import daily_refresh as refresh_plan
+from daybars.plans import ingest as ingest_plan
+from daybars.plans import load as load_plan
 from daybars.operators.silver import silver_dedup as _silver_dedup
 from daybars.plans import transform
 from daybars.session import apply_conf, fresh_dir
+from daybars.sources.snapshots import read_snapshot, write_snapshot
 from daybars.sources.tables import read_table
 
 # Default run clock for the load jobs; pass another to the plan functions.
@@ -185,3 +193,183 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.training_coverage_approx(ev.training_set(_gold(spark, data_dir)))
+
+
+# --- raw documents and bronze -------------------------------------------------------------
+
+
+
+def _inspected(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    apply_conf(spark)
+    docs = read_table(spark, data_dir, "price_documents")
+    return payloads.inspect_documents(payloads.raw_scan(docs, prefix))
+
+
+def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.raw_scan(read_table(spark, data_dir, "price_documents"))
+
+
+def ticker_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = payloads.raw_scan(read_table(spark, data_dir, "price_documents"))
+    return listing.select("blob_path", payloads.ticker_from_path(F.col("blob_path")).alias("ticker"))
+
+
+def payload_detect_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_detect_source(_inspected(spark, data_dir))
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_quarantine(_inspected(spark, data_dir))
+
+
+def parse_daily_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_daily_map(_inspected(spark, data_dir))
+
+
+def parse_history_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.parse_history_array(_inspected(spark, data_dir))
+
+
+def series_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.series_assemble(_inspected(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_summary(payloads.payload_quarantine(_inspected(spark, data_dir)), ok="accepted")
+
+
+def _upsert(spark: SparkSession, data_dir: str, precedence: str) -> DataFrame:
+    existing = _silver(spark, data_dir)
+    bars = payloads.accepted_bars(_inspected(spark, data_dir))
+    batch = merge.stamp(merge.reduce_batch(bars, precedence), DEFAULT_RUN_AT)
+    root = fresh_dir(spark, f"bronze_upsert_{precedence}")
+    write_snapshot(merge.bronze_upsert(existing, batch), f"{root}/bronze")
+    return read_snapshot(spark, f"{root}/bronze")
+
+
+def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the accepted documents into silver of the load log; the greatest path wins."""
+    return _upsert(spark, data_dir, "path")
+
+
+def bronze_upsert_freshest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As bronze_upsert, but the most recently refreshed document wins."""
+    return _upsert(spark, data_dir, "last_refreshed")
+
+
+def job_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every stored document into an empty bronze table."""
+    apply_conf(spark)
+    result = load_plan.run_load(
+        spark, read_table(spark, data_dir, "price_documents"), fresh_dir(spark, "job_load"), DEFAULT_RUN_AT
+    )
+    return result.bronze
+
+
+# --- provider replies -------------------------------------------------------------------
+
+
+def _ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_conf(spark)
+    return responses.ingest_outcomes(read_table(spark, data_dir, "price_responses"))
+
+
+def response_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_conf(spark)
+    return responses.response_classify(read_table(spark, data_dir, "price_responses"))
+
+
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.stale_series(_ingest_outcomes(spark, data_dir))
+
+
+def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_plan.ingest_run_summary(_ingest_outcomes(spark, data_dir))
+
+
+def _run_ingest(spark: SparkSession, data_dir: str) -> ingest_plan.IngestResult:
+    apply_conf(spark)
+    root = fresh_dir(spark, "job_ingest")
+    return ingest_plan.run_ingest(
+        spark, read_table(spark, data_dir, "price_responses"), f"{root}/store", f"{root}/tables"
+    )
+
+
+def job_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome per (ticker, run date); ok bodies are landed in a fresh store folder."""
+    return _run_ingest(spark, data_dir).outcomes
+
+
+def raw_land_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files landed by the ingest job: one row per dated path written."""
+    return _run_ingest(spark, data_dir).landed.select(
+        "blob_path", "ticker", "last_refreshed", "request_id", "content_length"
+    )
+
+
+def _backfill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.backfill_outcomes(
+        read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "history_rows")
+    )
+
+
+def history_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = read_table(spark, data_dir, "history_rows")
+    return hist.history_normalize(history, _backfill_outcomes(spark, data_dir))
+
+
+def history_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = read_table(spark, data_dir, "history_rows")
+    return hist.history_envelope(history, _backfill_outcomes(spark, data_dir))
+
+
+def backfill_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill_plan.backfill_run_summary(_backfill_outcomes(spark, data_dir))
+
+
+def _run_backfill(spark: SparkSession, data_dir: str) -> backfill_plan.BackfillResult:
+    apply_conf(spark)
+    root = fresh_dir(spark, "job_backfill")
+    return backfill_plan.run_backfill(
+        spark,
+        read_table(spark, data_dir, "watchlist"),
+        read_table(spark, data_dir, "history_rows"),
+        f"{root}/store",
+        f"{root}/tables",
+    )
+
+
+def job_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_backfill(spark, data_dir).outcomes
+
+
+def raw_land_historical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_backfill(spark, data_dir).landed.select("blob_path", "ticker", "last_refreshed", "n_bars")
+
+
+def history_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_conf(spark)
+    root = fresh_dir(spark, "history_to_bronze")
+    _, load = backfill_plan.history_to_bronze(
+        spark,
+        read_table(spark, data_dir, "watchlist"),
+        read_table(spark, data_dir, "history_rows"),
+        f"{root}/store",
+        f"{root}/tables",
+        DEFAULT_RUN_AT,
+    )
+    return load.bronze
+
+
+def job_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_conf(spark)
+    root = fresh_dir(spark, "job_daily_refresh")
+    result = refresh_plan.run_daily_refresh(
+        spark,
+        read_table(spark, data_dir, "price_responses"),
+        read_table(spark, data_dir, "price_documents"),
+        f"{root}/store",
+        f"{root}/tables",
+        DEFAULT_RUN_AT,
+    )
+    return result.transform.gold
