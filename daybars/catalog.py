@@ -9,6 +9,7 @@ below the session's checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from daybars.plans import backfill as backfill_plan
 from daybars.plans import daily_refresh as refresh_plan
 from daybars.plans import ingest as ingest_plan
 from daybars.plans import load as load_plan
+from daybars.plans import walk_forward as wf
 from daybars.operators.silver import silver_dedup as _silver_dedup
 from daybars.plans import transform
 from daybars.session import apply_conf, fresh_dir
@@ -373,3 +375,41 @@ def job_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         DEFAULT_RUN_AT,
     )
     return result.transform.gold
+
+
+# --- direction classifier -----------------------------------------------------------------
+
+
+def _stored_training(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    write_snapshot(ev.training_set(_gold(spark, data_dir)), f"{root}/training_set")
+    return read_snapshot(spark, f"{root}/training_set")
+
+
+def _fold_fits(spark: SparkSession, data_dir: str):
+    root = fresh_dir(spark, "direction_fit")
+    training = _stored_training(spark, data_dir, root)
+    folds = ev.walk_forward_folds(training).cache()
+    return wf.fold_fits(spark, training, folds, ev.TRAIN_START_YEAR)
+
+
+def direction_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold: rows fitted and held out, best round and holdout log loss against the prior."""
+    return wf.fit_rows_frame(spark, _fold_fits(spark, data_dir))
+
+
+def direction_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's test year scored by that fold's model."""
+    fits = _fold_fits(spark, data_dir)
+    return reduce(DataFrame.unionByName, [scored for _, _, scored in fits])
+
+
+def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "final_model")
+    training = _stored_training(spark, data_dir, root)
+    return wf.final_model(spark, training, ev.TRAIN_START_YEAR, f"{root}/model")
+
+
+def job_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics per fold of the walk-forward evaluation (the final model is saved too)."""
+    result = wf.run_walk_forward(spark, _gold(spark, data_dir), fresh_dir(spark, "job_walk_forward"))
+    return result.metrics
