@@ -36,12 +36,25 @@ def ticker_from_path(path: Column) -> Column:
 def raw_scan(documents: DataFrame, prefix: str = "") -> DataFrame:
     """Stored documents whose path starts with ``prefix`` and ends with ``.json`` (exact case).
 
-    Both tests are pushed to the Parquet scan as string predicates.
+    Both tests are pushed to the Parquet scan as string predicates. Parsing is the costly
+    step, so input that arrives in fewer partitions than the cluster has cores (one large
+    row group, say) is spread round-robin first; large inputs keep their file splits.
     """
     path = F.col("blob_path")
-    return documents.where(path.startswith(prefix) & path.endswith(".json")).select(
+    listed = documents.where(path.startswith(prefix) & path.endswith(".json")).select(
         "blob_path", "content"
     )
+    return spread(listed)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than cores."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 # Reference SQL over a view named price_documents.
@@ -213,10 +226,16 @@ def rejected_documents(inspected: DataFrame) -> DataFrame:
     return inspected.where(~F.col("accepted")).select("blob_path", "ticker", "reason", "detail")
 
 
-def accepted_bars(inspected: DataFrame) -> DataFrame:
-    """One row per bar of every accepted document, with its position in the document."""
-    return inspected.where(F.col("accepted")).select(
-        "blob_path", "ticker", "symbol", "source", "last_refreshed", F.explode("bars").alias("b")
+def accepted_bars(inspected: DataFrame, source: str | None = None) -> DataFrame:
+    """One row per bar of every accepted document (of one shape when ``source`` is given).
+
+    Rejected documents explode an empty array rather than being filtered out: a filter
+    on acceptance would be pushed below the parse and evaluate it a second time.
+    """
+    keep = F.col("accepted") if source is None else F.col("accepted") & (F.col("source") == source)
+    return inspected.select(
+        "blob_path", "ticker", "symbol", "source", "last_refreshed",
+        F.explode(F.when(keep, F.col("bars"))).alias("b"),
     ).select(
         "blob_path",
         "ticker",
@@ -231,18 +250,14 @@ def accepted_bars(inspected: DataFrame) -> DataFrame:
 
 
 def parse_daily_map(inspected: DataFrame) -> DataFrame:
-    return (
-        accepted_bars(inspected)
-        .where(F.col("source") == DAILY)
-        .select("blob_path", "ticker", "symbol", "last_refreshed", "bar_date", *PRICES, "volume")
+    return accepted_bars(inspected, DAILY).select(
+        "blob_path", "ticker", "symbol", "last_refreshed", "bar_date", *PRICES, "volume"
     )
 
 
 def parse_history_array(inspected: DataFrame) -> DataFrame:
-    return (
-        accepted_bars(inspected)
-        .where(F.col("source") == HISTORY)
-        .select("blob_path", "ticker", "last_refreshed", "bar_pos", "bar_date", *PRICES, "volume")
+    return accepted_bars(inspected, HISTORY).select(
+        "blob_path", "ticker", "last_refreshed", "bar_pos", "bar_date", *PRICES, "volume"
     )
 
 
