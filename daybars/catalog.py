@@ -224,6 +224,11 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_quarantine(_inspected(spark, data_dir))
 
 
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents the load rejects, each with its reason and the first failing field or bar."""
+    return payloads.rejected_documents(_inspected(spark, data_dir))
+
+
 def parse_daily_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.parse_daily_map(_inspected(spark, data_dir))
 

@@ -221,9 +221,20 @@ def payload_quarantine(inspected: DataFrame) -> DataFrame:
     return inspected.select("blob_path", "ticker", "accepted", "source", "reason", "rows_sent")
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[Column | str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``, without a Filter node.
+
+    Catalyst pushes a filter below the projection that computes its inputs and inlines
+    them there, which would decode every document a second time just to test it; a
+    generator over a zero- or one-element array keeps the decode single.
+    """
+    packed = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
+    return df.select(F.explode(F.when(condition, F.array(packed))).alias("_row")).select("_row.*")
+
+
 def rejected_documents(inspected: DataFrame) -> DataFrame:
     """Rejected documents kept apart with their reason and a readable detail."""
-    return inspected.where(~F.col("accepted")).select("blob_path", "ticker", "reason", "detail")
+    return keep_where(inspected, ~F.col("accepted"), ["blob_path", "ticker", "reason", "detail"])
 
 
 def accepted_bars(inspected: DataFrame, source: str | None = None) -> DataFrame:
@@ -279,6 +290,6 @@ def series_assemble(inspected: DataFrame) -> DataFrame:
             b["bar_date"].alias("bar_date"), *[b[p].alias(p) for p in PRICES], b["volume"].alias("volume")
         ),
     )
-    return inspected.where(F.col("accepted")).select(
-        "blob_path", "ticker", "symbol", "last_refreshed", bars.alias("bars")
+    return keep_where(
+        inspected, F.col("accepted"), ["blob_path", "ticker", "symbol", "last_refreshed", bars.alias("bars")]
     )
