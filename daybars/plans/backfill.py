@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybars.operators.history import backfill_outcomes, history_envelope
 from daybars.operators.outcomes import run_summary
 from daybars.plans.load import LoadResult, run_load
-from daybars.sources.raw_store import land_files, read_store
+from daybars.sources.raw_store import land_files, read_landed
 from daybars.sources.snapshots import read_snapshot, write_snapshot
 
 
@@ -65,8 +65,6 @@ def history_to_bronze(
 ) -> tuple[BackfillResult, LoadResult]:
     """Initial load: backfill every requested ticker, then load the documents into empty bronze."""
     backfill = run_backfill(spark, watchlist, history, store_root, table_root)
-    landed = read_store(spark, store_root).join(
-        backfill.landed.select("blob_path"), "blob_path", "left_semi"
-    )
+    landed = read_landed(spark, store_root, backfill.landed)
     load = run_load(spark, landed, table_root, run_at, prefix="historical/")
     return backfill, load

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybars.plans.ingest import IngestResult, run_ingest
 from daybars.plans.load import LoadResult, run_load
 from daybars.plans.transform import TransformResult, run_transform
-from daybars.sources.raw_store import read_store
+from daybars.sources.raw_store import read_landed
 
 
 @dataclass
@@ -42,9 +42,7 @@ def run_daily_refresh(
     verdict is drawn; the outcome tables of both steps are kept.
     """
     ingest = run_ingest(spark, responses, store_root, f"{table_root}/ingest")
-    landed = read_store(spark, store_root).join(
-        ingest.landed.select("blob_path"), "blob_path", "left_semi"
-    )
+    landed = read_landed(spark, store_root, ingest.landed)
     load = run_load(spark, overlay_store(documents, landed), f"{table_root}/load", run_at)
     transform = run_transform(spark, load.bronze, f"{table_root}/transform")
     return DailyRefreshResult(ingest, load, transform)

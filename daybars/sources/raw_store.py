@@ -89,3 +89,10 @@ def read_store(spark: SparkSession, store_root: str) -> DataFrame:
         F.col("length").alias("content_length"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def read_landed(spark: SparkSession, store_root: str, landed: DataFrame) -> DataFrame:
+    """The files a landing step wrote, read back from the store (empty when none were)."""
+    if landed.isEmpty():
+        return spark.createDataFrame([], "blob_path string, content binary, content_length bigint, modified_at timestamp")
+    return read_store(spark, store_root).join(landed.select("blob_path"), "blob_path", "left_semi")
