@@ -22,9 +22,13 @@ def utf8_text(content: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def strict_json(text: Column) -> Column:
-    """The VARIANT of ``text`` when it holds exactly one JSON value, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARKER_JSON + "]")))
+def wrapped_json(text: Column) -> Column:
+    """``[<text>,"<end marker>"]`` parsed as VARIANT (NULL when not valid JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARKER_JSON + "]")))
+
+
+def unwrap_json(wrapped: Column) -> Column:
+    """The single value inside :func:`wrapped_json`, or NULL when there was not exactly one."""
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
     exact = (F.size(elements) == 2) & (
         F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARKER)
@@ -32,6 +36,15 @@ def strict_json(text: Column) -> Column:
     return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def strict_json(text: Column) -> Column:
+    """The VARIANT of ``text`` when it holds exactly one JSON value, else NULL.
+
+    For one parse per row when the result is used several times, select
+    :func:`wrapped_json` first and apply :func:`unwrap_json` in a following projection.
+    """
+    return unwrap_json(wrapped_json(text))
+
+
 def has_key(value: Column, key: str) -> Column:
     """True when ``value`` is an object holding ``key`` (whatever its value, even null)."""
     return F.try_variant_get(value, f"$[{_quote(key)}]", "variant").isNotNull()

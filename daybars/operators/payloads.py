@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybars.functions import numbers
-from daybars.functions.json_values import get, has_key, json_type, strict_json, utf8_text
+from daybars.functions.json_values import get, has_key, json_type, unwrap_json, utf8_text, wrapped_json
 
 DAILY = "alpha_vantage"
 HISTORY = "yahoo_finance"
@@ -130,7 +130,9 @@ def inspect_documents(listing: DataFrame, keep: list[str] | None = None) -> Data
         *keep,
         "blob_path",
         ticker.alias("ticker"),
-        strict_json(utf8_text(F.col("content"))).alias("doc"),
+        wrapped_json(utf8_text(F.col("content"))).alias("_wrapped"),
+    ).select(
+        *keep, "blob_path", "ticker", unwrap_json(F.col("_wrapped")).alias("doc")
     ).select(
         "*",
         F.when(F.col("doc").isNull(), F.lit(None))
