@@ -24,6 +24,7 @@ from daybars.plans import daily_refresh as refresh_plan
 from daybars.plans import ingest as ingest_plan
 from daybars.plans import load as load_plan
 from daybars.plans import walk_forward as wf
+from daybars.operators.silver import silver_cast as _silver_cast
 from daybars.operators.silver import silver_dedup as _silver_dedup
 from daybars.plans import transform
 from daybars.session import apply_conf, fresh_dir
@@ -43,6 +44,11 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.gold_features(_silver(spark, data_dir))
 
 
+def silver_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load typed as the silver table stores it, lineage columns kept (no dedup)."""
+    return _silver_cast(read_table(spark, data_dir, "bar_loads"))
+
+
 def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver bars, written as the silver table and read back."""
     return transform.write_silver(

@@ -54,3 +54,11 @@ from (
   from bar_loads) ranked
 where rn = 1
 """
+
+# Reference SQL for silver_cast, over a view named bar_loads.
+SILVER_CAST_SQL = """
+select ticker, bar_date, cast(open as decimal(18,6)) as open, cast(high as decimal(18,6)) as high,
+       cast(low as decimal(18,6)) as low, cast(close as decimal(18,6)) as close,
+       cast(volume as bigint) as volume, source, loaded_at
+from bar_loads
+"""
