@@ -171,7 +171,9 @@ def holdout_split_by_date(
     """As :func:`holdout_split` but ordered by bar_date then ticker.
 
     Per fold the cut date is found from per-date counts (bounded by the calendar); rows
-    after it are held out, and on the cut date itself the tickers that sort last.
+    after it are held out, and on the cut date itself the tickers that sort last. Only
+    rows on or after a fold's cut date (its holdout tail) are matched to that fold;
+    each ticker's total comes from per-(ticker, year) counts.
     """
     rows = training.where(F.col("year") >= train_start_year).select("ticker", "bar_date", "year")
     f = F.broadcast(folds.select("test_year", F.col("n_holdout").alias("fold_holdout")))
@@ -193,19 +195,29 @@ def holdout_split_by_date(
         )
     )
     cut_b = F.broadcast(cut)
-    train = rows.join(cut_b, (rows["year"] < cut_b["test_year"]))
+    tail = rows.join(cut_b, (rows["year"] < cut_b["test_year"]) & (rows["bar_date"] >= cut_b["cut_date"]))
     on_cut_rank = F.row_number().over(
         Window.partitionBy("test_year", "bar_date").orderBy(F.col("ticker").desc())
     )
-    flagged = train.withColumn(
-        "is_holdout",
-        (F.col("bar_date") > F.col("cut_date"))
-        | ((F.col("bar_date") == F.col("cut_date")) & (on_cut_rank <= F.col("on_cut"))),
+    held = (
+        tail.withColumn(
+            "is_holdout",
+            (F.col("bar_date") > F.col("cut_date")) | (on_cut_rank <= F.col("on_cut")),
+        )
+        .groupBy("test_year", "ticker")
+        .agg(F.count_if("is_holdout").alias("held"))
+    )
+    counts = _ticker_year_counts(training, train_start_year)
+    per_ticker = (
+        counts.join(f, counts["year"] < f["test_year"]).groupBy("test_year", "ticker").agg(F.sum("n").alias("n_rows"))
+    )
+    held_n = F.coalesce(F.col("held"), F.lit(0))
+    return per_ticker.join(held, ["test_year", "ticker"], "left").select(
+        F.col("test_year").cast("int").alias("test_year"),
+        "ticker",
+        (F.col("n_rows") - held_n).cast("bigint").alias("n_fit"),
+        held_n.cast("bigint").alias("n_holdout"),
     )
-    return flagged.groupBy("test_year", "ticker").agg(
-        F.count_if(~F.col("is_holdout")).cast("bigint").alias("n_fit"),
-        F.count_if(F.col("is_holdout")).cast("bigint").alias("n_holdout"),
-    ).select(F.col("test_year").cast("int").alias("test_year"), "ticker", "n_fit", "n_holdout")
 
 
 def majority_baseline(folds: DataFrame) -> DataFrame:
