@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybars.operators import evaluation as ev
 from daybars.operators import features as feat
 from daybars.operators import history as hist
-from daybars.operators import labels, merge, payloads, quality, responses
+from daybars.operators import labels, load_audit, merge, payloads, quality, responses
 from daybars.operators.outcomes import run_summary as _run_summary
 from daybars.plans import backfill as backfill_plan
 from daybars.plans import daily_refresh as refresh_plan
@@ -56,6 +56,17 @@ def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the load log that were loaded in more than one price version."""
+    return load_audit.bar_revisions(read_table(spark, data_dir, "bar_loads"))
+
+
+def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late bars are loaded, per source and load year."""
+    apply_conf(spark)
+    return load_audit.load_lag(read_table(spark, data_dir, "bar_loads"))
+
+
 def lagged_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.lagged_closes(_silver(spark, data_dir))
 
