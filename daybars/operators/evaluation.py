@@ -154,7 +154,7 @@ def mark_holdout(
     """
     split = holdout_split(training, folds, train_start_year)
     rows = training.where(F.col("year") >= train_start_year).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("ticker").orderBy("bar_date"))
+        "_pos", F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("bar_date").asc_nulls_last()))
     )
     train = fold_rows(rows, folds, train_start_year, "train")
     marked = train.join(split, ["test_year", "ticker"])
@@ -423,7 +423,7 @@ select ticker, bar_date, cast(close as double) as close,
        volume_ratio_20d, rsi_14, cast(year(bar_date) as integer) as year,
        cast(next_close as double) as next_close,
        case when next_close > close then 1 else 0 end as target
-from (select *, lead(close) over (partition by ticker order by bar_date) as next_close from gold) g
+from (select *, lead(close) over (partition by ticker order by bar_date asc nulls last) as next_close from gold) g
 where return_1d is not null and return_5d is not null and return_20d is not null
   and ma_5d is not null and ma_20d is not null and ma_50d is not null
   and volatility_20d is not null and volume_ratio_20d is not null and rsi_14 is not null

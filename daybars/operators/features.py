@@ -24,7 +24,8 @@ RSI_ROWS = 14
 LOOKBACK_ROWS = max(max(LAGS), max(MEANS) - 1, VOLATILITY_ROWS, VOLUME_ROWS - 1, RSI_ROWS)
 
 def _order() -> Window:
-    return Window.partitionBy("ticker").orderBy("bar_date")
+    # A bar without a date sorts after the dated ones, as in standard SQL ascending order.
+    return Window.partitionBy("ticker").orderBy(F.col("bar_date").asc_nulls_last())
 
 
 def trailing(n: int) -> Window:
@@ -145,7 +146,7 @@ _FEATURES_SQL = """
 with base as (
   select ticker, bar_date, close, volume,
          lag(close, 1) over w as p1, lag(close, 5) over w as p5, lag(close, 20) over w as p20
-  from silver window w as (partition by ticker order by bar_date)),
+  from silver window w as (partition by ticker order by bar_date asc nulls last)),
 ret as (
   select *,
     case when p1 is null or p1 = 0 or close is null then null
@@ -166,13 +167,13 @@ feat as (
     cast(volume as double) * count(volume) over w20 / nullif(cast(sum(volume) over w20 as double), 0)
       as volume_ratio_20d
   from ret
-  window w5 as (partition by ticker order by bar_date rows between 4 preceding and current row),
-         w20 as (partition by ticker order by bar_date rows between 19 preceding and current row),
-         w50 as (partition by ticker order by bar_date rows between 49 preceding and current row)),
+  window w5 as (partition by ticker order by bar_date asc nulls last rows between 4 preceding and current row),
+         w20 as (partition by ticker order by bar_date asc nulls last rows between 19 preceding and current row),
+         w50 as (partition by ticker order by bar_date asc nulls last rows between 49 preceding and current row)),
 rs as (
   select *, avg(gain) over w14 as avg_gain_14d, avg(loss) over w14 as avg_loss_14d
   from feat
-  window w14 as (partition by ticker order by bar_date rows between 13 preceding and current row))
+  window w14 as (partition by ticker order by bar_date asc nulls last rows between 13 preceding and current row))
 select ticker, bar_date, close, volume, return_1d, return_5d, return_20d, ma_5d, ma_20d, ma_50d,
        volatility_20d, volume_ratio_20d,
        case when avg_loss_14d = 0 then 100.0

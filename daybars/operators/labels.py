@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 def _order() -> Window:
-    return Window.partitionBy("ticker").orderBy("bar_date")
+    return Window.partitionBy("ticker").orderBy(F.col("bar_date").asc_nulls_last())
 
 
 def with_next_day_label(bars: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def next_day_label(silver: DataFrame, drop_unlabelled: bool = False) -> DataFram
 # Reference SQL over a view named silver.
 _NEXT_DAY_LABEL_SQL = """
 select ticker, bar_date, cast(close as double) as close,
-       cast(lead(close) over (partition by ticker order by bar_date) as double) as next_close,
-       case when lead(close) over (partition by ticker order by bar_date) > close then 1 else 0 end
+       cast(lead(close) over (partition by ticker order by bar_date asc nulls last) as double) as next_close,
+       case when lead(close) over (partition by ticker order by bar_date asc nulls last) > close then 1 else 0 end
          as target
 from silver
 """
