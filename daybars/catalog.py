@@ -159,7 +159,10 @@ def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.training_set(_gold(spark, data_dir))
+    """The classifier's training frame, stored; logs its size and fails when it is empty."""
+    root = fresh_dir(spark, "training_set")
+    write_snapshot(ev.training_set(_gold(spark, data_dir)), f"{root}/training_set")
+    return ev.require_rows(read_snapshot(spark, f"{root}/training_set"))
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

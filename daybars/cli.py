@@ -5,6 +5,8 @@
     spark-submit -m daybars.cli load      --documents P --tables ROOT [--prefix 2026/]
     spark-submit -m daybars.cli transform --loads P --tables ROOT
     spark-submit -m daybars.cli train     --loads P --tables ROOT [--start 2010 --first-test 2024]
+    spark-submit -m daybars.cli daily     --responses P --documents P --store ROOT --tables ROOT
+    spark-submit -m daybars.cli initial   --watchlist P --history P --store ROOT --tables ROOT
 
 Inputs are Parquet tables; outputs are snapshot tables (and raw files for ingest and
 backfill). A run fails when any item failed (ingest, backfill, load) or when training
@@ -55,6 +57,16 @@ def main(argv: list[str] | None = None) -> int:
     train.add_argument("--tables", required=True)
     train.add_argument("--start", type=int, default=2010)
     train.add_argument("--first-test", type=int, default=2024)
+    daily = sub.add_parser("daily")
+    daily.add_argument("--responses", required=True)
+    daily.add_argument("--documents", required=True)
+    daily.add_argument("--store", required=True)
+    daily.add_argument("--tables", required=True)
+    initial = sub.add_parser("initial")
+    initial.add_argument("--watchlist", required=True)
+    initial.add_argument("--history", required=True)
+    initial.add_argument("--store", required=True)
+    initial.add_argument("--tables", required=True)
     args = parser.parse_args(argv)
 
     spark = apply_conf(SparkSession.builder.appName(f"daybars-{args.job}").getOrCreate())
@@ -78,6 +90,21 @@ def main(argv: list[str] | None = None) -> int:
             spark, spark.read.parquet(args.documents), args.tables, now, args.prefix, args.precedence
         )
         failed = _verdict(result.summary)
+    elif args.job == "daily":
+        from daybars.plans.daily_refresh import run_daily_refresh
+
+        result = run_daily_refresh(
+            spark, spark.read.parquet(args.responses), spark.read.parquet(args.documents), args.store, args.tables, now
+        )
+        result.transform.quality.show(truncate=False)
+        failed = result.failed()
+    elif args.job == "initial":
+        from daybars.plans.backfill import history_to_bronze
+
+        backfill, load = history_to_bronze(
+            spark, spark.read.parquet(args.watchlist), spark.read.parquet(args.history), args.store, args.tables, now
+        )
+        failed = _verdict(backfill.summary) | _verdict(load.summary)
     elif args.job == "transform":
         from daybars.plans.transform import run_transform
 

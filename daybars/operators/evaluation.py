@@ -8,12 +8,16 @@ split into score buckets so that no single task has to sort a whole fold.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.operators.labels import with_next_day_label
 from daybars.schemas import FEATURES
 
+LOG = logging.getLogger(__name__)
+
 HOLDOUT_SHARE = 0.2
 TRAIN_START_YEAR = 2010
 FIRST_TEST_YEAR = 2024
@@ -45,8 +49,13 @@ def training_counts(training: DataFrame) -> DataFrame:
 
 
 def require_rows(training: DataFrame) -> DataFrame:
-    """Fail when the training frame is empty; returns it unchanged otherwise."""
-    if training.isEmpty():
+    """Log the row and distinct-ticker counts; fail when the frame is empty.
+
+    Returns the frame unchanged. One aggregation pass gives both counts.
+    """
+    counts = training_counts(training).first()
+    LOG.info("training set: %d rows, %d tickers", counts["n_rows"], counts["n_tickers"])
+    if counts["n_rows"] == 0:
         raise ValueError("the training set has no rows")
     return training
 

@@ -19,6 +19,11 @@ class DailyRefreshResult:
     load: LoadResult
     transform: TransformResult
 
+    def failed(self) -> bool:
+        """True when any ticker of the ingest or any document of the load failed."""
+        ingest_failed = self.ingest.summary.where("any_failed").limit(1).count() > 0
+        return ingest_failed or bool(self.load.summary.first()["any_failed"])
+
 
 def overlay_store(documents: DataFrame, landed: DataFrame) -> DataFrame:
     """The document table with every landed file replacing or adding its path."""

@@ -11,3 +11,11 @@ def test_load_run_fails_when_a_document_fails(spark, data_root, scratch):
 def test_transform_run_reports_quality_without_failing(spark, data_root, scratch):
     loads = os.path.join(data_root, "sf0.001", "bar_loads.parquet")
     assert cli.main(["transform", "--loads", loads, "--tables", scratch]) == 0
+
+
+def test_daily_refresh_run_fails_on_failed_items(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    args = ["daily", "--responses", os.path.join(sf, "price_responses.parquet"),
+            "--documents", os.path.join(sf, "price_documents.parquet"),
+            "--store", f"{scratch}/store", "--tables", f"{scratch}/tables"]
+    assert cli.main(args) == 1
