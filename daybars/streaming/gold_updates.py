@@ -1,32 +1,80 @@
-"""Apply new bar loads to stored silver and gold without rebuilding unaffected tickers.
-
-Silver keeps one row per key, so merging new loads into it is the same top-1 choice as
-a full dedup (the winner order is a total order). A changed bar alters its own features
-and those of later rows of its ticker only; rows of other tickers and earlier rows are
-kept as stored. Windows are recomputed for the affected tickers alone.
+"""Apply new bar loads to stored silver and gold, rewriting only what they change.
+
+Both tables are stored partitioned by the bar's month. New loads touch the silver
+months of their bar dates. A changed or inserted bar alters its own gold row and the
+next ``LOOKBACK_ROWS`` rows of its ticker only (every feature looks back at most that
+many rows), so gold is recomputed for the affected tickers and only that stretch of
+rows is replaced, in the months it falls in. A daily batch therefore rewrites about
+one month of each table, not the whole history.
+
+Partitions are replaced with Spark's dynamic partition overwrite from a staged copy, so
+the job never overwrites a path it is reading. Each partition is swapped whole; during
+a batch a reader may see some months already updated. Applying the same loads again
+changes nothing, so a batch replayed after a stop is harmless.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybars.operators.features import gold_features
+from daybars.operators.features import LOOKBACK_ROWS, gold_features
 from daybars.operators.silver import silver_dedup
 from daybars.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
+from daybars.session import fresh_dir
 from daybars.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
 
 KEY = ["ticker", "bar_date"]
+MONTH = "bar_month"
 CUTOFF_TABLE = "load_cutoff"
 
 
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.date_format("bar_date", "yyyy-MM"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A month-partitioned table without its partition column."""
+    return spark.read.parquet(path).drop(MONTH)
+
+
+def _replace_months(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the months present in ``rows`` (which carries ``bar_month``) at ``path``.
+
+    The rows are staged first, because they are computed from the same table.
+    """
+    staging = fresh_dir(spark, "staged-months")
+    rows.write.parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
+def _months(df: DataFrame) -> list[str]:
+    """Distinct months of ``df``: bounded by the calendar, so safe to bring to the driver."""
+    return [r[MONTH] for r in df.select(MONTH).distinct().collect()]
+
+
 def build_tables(spark: SparkSession, loads: DataFrame, table_root: str) -> None:
     """First full build of silver and gold, with the cutoff (latest loaded_at) beside them."""
-    write_snapshot(silver_dedup(loads), f"{table_root}/silver")
-    silver = read_snapshot(spark, f"{table_root}/silver")
-    write_snapshot(gold_features(silver), f"{table_root}/gold")
+    silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
+    _with_month(silver_dedup(loads)).write.mode("overwrite").partitionBy(MONTH).parquet(silver_dir)
+    silver = read_table(spark, silver_dir)
+    _with_month(gold_features(silver)).write.mode("overwrite").partitionBy(MONTH).parquet(gold_dir)
     write_snapshot(loads.agg(F.max("loaded_at").alias("cutoff")), f"{table_root}/{CUTOFF_TABLE}")
 
 
@@ -36,47 +84,56 @@ def stored_cutoff(spark: SparkSession, table_root: str) -> dt.datetime | None:
     return read_snapshot(spark, f"{table_root}/{CUTOFF_TABLE}").first()["cutoff"]
 
 
-def apply_loads(spark: SparkSession, new_loads: DataFrame, table_root: str) -> tuple[DataFrame, DataFrame]:
-    """Merge ``new_loads`` into stored silver and gold; returns the new stored tables.
-
-    Both tables are written as new snapshots (silver first), so readers keep seeing the
-    previous consistent pair until the switch. Applying the same loads twice changes
-    nothing.
-    """
-    silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
-    new_loads = new_loads.select(*BRONZE_COLUMNS)
-    if current_snapshot(spark, silver_dir) is None:
-        build_tables(spark, new_loads, table_root)
-        return read_snapshot(spark, silver_dir), read_snapshot(spark, gold_dir)
-    old_silver = read_snapshot(spark, silver_dir)
-    old_gold = read_snapshot(spark, gold_dir)
-    touched = new_loads.select(*KEY).distinct()
-    candidates = old_silver.join(touched, KEY, "left_semi").unionByName(new_loads)
-    changed = silver_dedup(candidates)
-    write_snapshot(old_silver.join(touched, KEY, "left_anti").unionByName(changed), silver_dir)
-    silver = read_snapshot(spark, silver_dir)
-
-    # Earliest changed day per ticker: rows from there on are recomputed.
-    first_change = touched.groupBy("ticker").agg(F.min("bar_date").alias("_from"))
-    affected = silver.join(first_change.select("ticker"), "ticker", "left_semi")
-    recomputed = (
-        gold_features(affected)
-        .join(first_change, "ticker")
-        .where(F.col("bar_date") >= F.col("_from"))
+def _changed_gold(silver: DataFrame, touched: DataFrame) -> DataFrame:
+    """Gold rows that may differ after the touched keys changed, with their month."""
+    span = touched.groupBy("ticker").agg(F.min("bar_date").alias("_first"), F.max("bar_date").alias("_last"))
+    affected = silver.join(span.select("ticker"), "ticker", "left_semi")
+    order = Window.partitionBy("ticker").orderBy(F.col("bar_date").asc_nulls_last())
+    whole = Window.partitionBy("ticker")
+    gold = gold_features(affected).join(span, "ticker").withColumn("_pos", F.row_number().over(order))
+    last_change = F.max(F.when(F.col("bar_date") <= F.col("_last"), F.col("_pos"))).over(whole)
+    return (
+        gold.withColumn("_until", last_change + LOOKBACK_ROWS)
+        .where((F.col("bar_date") >= F.col("_first")) & (F.col("_pos") <= F.col("_until")))
         .select(*GOLD_COLUMNS)
+        .transform(_with_month)
     )
-    kept = (
-        old_gold.join(first_change, "ticker", "left")
-        .where(F.col("_from").isNull() | (F.col("bar_date") < F.col("_from")))
-        .select(*GOLD_COLUMNS)
-    )
-    write_snapshot(kept.unionByName(recomputed), gold_dir)
-    cutoff = new_loads.agg(F.max("loaded_at").alias("cutoff"))
-    previous = stored_cutoff(spark, table_root)
-    if previous is not None:
-        cutoff = cutoff.select(F.greatest(F.col("cutoff"), F.lit(previous).cast("timestamp")).alias("cutoff"))
-    write_snapshot(cutoff, f"{table_root}/{CUTOFF_TABLE}")
-    return silver, read_snapshot(spark, gold_dir)
+
+
+def apply_loads(spark: SparkSession, new_loads: DataFrame, table_root: str) -> tuple[DataFrame, DataFrame]:
+    """Merge ``new_loads`` into stored silver and gold; returns the updated tables."""
+    silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
+    new_loads = new_loads.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not _exists(spark, silver_dir):
+            build_tables(spark, new_loads, table_root)
+            return read_table(spark, silver_dir), read_table(spark, gold_dir)
+        if new_loads.isEmpty():
+            return read_table(spark, silver_dir), read_table(spark, gold_dir)
+        touched = _with_month(new_loads.select(*KEY).distinct())
+        months = _months(touched)
+        old_months = read_table(spark, silver_dir).where(F.date_format("bar_date", "yyyy-MM").isin(months))
+        merged = silver_dedup(old_months.select(*BRONZE_COLUMNS).unionByName(new_loads))
+        _replace_months(spark, _with_month(merged), silver_dir)
+
+        silver = read_table(spark, silver_dir)
+        changed = _changed_gold(silver, touched.drop(MONTH))
+        staged_dir = fresh_dir(spark, "changed-gold")
+        changed.write.parquet(staged_dir)
+        changed = spark.read.parquet(staged_dir)
+        gold_months = _months(changed)
+        old_gold = spark.read.parquet(gold_dir).where(F.col(MONTH).isin(gold_months))
+        kept = old_gold.join(changed.select(*KEY), KEY, "left_anti")
+        _replace_months(spark, kept.unionByName(changed), gold_dir)
+
+        cutoff = new_loads.agg(F.max("loaded_at").alias("cutoff"))
+        previous = stored_cutoff(spark, table_root)
+        if previous is not None:
+            cutoff = cutoff.select(F.greatest(F.col("cutoff"), F.lit(previous).cast("timestamp")).alias("cutoff"))
+        write_snapshot(cutoff, f"{table_root}/{CUTOFF_TABLE}")
+        return silver, read_table(spark, gold_dir)
+    finally:
+        new_loads.unpersist()
 
 
 def update_gold_after(spark: SparkSession, loads: DataFrame, table_root: str) -> tuple[DataFrame, DataFrame]:
