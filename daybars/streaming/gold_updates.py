@@ -7,10 +7,8 @@ many rows), so gold is recomputed for the affected tickers and only that stretch
 rows is replaced, in the months it falls in. A daily batch therefore rewrites about
 one month of each table, not the whole history.
 
-Partitions are replaced with Spark's dynamic partition overwrite from a staged copy, so
-the job never overwrites a path it is reading. Each partition is swapped whole; during
-a batch a reader may see some months already updated. Applying the same loads again
-changes nothing, so a batch replayed after a stop is harmless.
+Months are replaced as described in :mod:`daybars.sources.partitioned`. Applying the
+same loads again changes nothing, so a batch replayed after a stop is harmless.
 """
 
 from __future__ import annotations
@@ -25,56 +23,23 @@ from daybars.operators.features import LOOKBACK_ROWS, gold_features
 from daybars.operators.silver import silver_dedup
 from daybars.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
 from daybars.session import fresh_dir
+from daybars.sources.partitioned import distinct_months, exists, read_by_month, replace_months, write_by_month
 from daybars.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
 
 KEY = ["ticker", "bar_date"]
-MONTH = "bar_month"
 CUTOFF_TABLE = "load_cutoff"
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.date_format("bar_date", "yyyy-MM"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A month-partitioned table without its partition column."""
-    return spark.read.parquet(path).drop(MONTH)
-
-
-def _replace_months(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace the months present in ``rows`` (which carries ``bar_month``) at ``path``.
-
-    The rows are staged first, because they are computed from the same table.
-    """
-    staging = fresh_dir(spark, "staged-months")
-    rows.write.parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
-
-
-def _months(df: DataFrame) -> list[str]:
-    """Distinct months of ``df``: bounded by the calendar, so safe to bring to the driver."""
-    return [r[MONTH] for r in df.select(MONTH).distinct().collect()]
+    return read_by_month(spark, path)
 
 
 def build_tables(spark: SparkSession, loads: DataFrame, table_root: str) -> None:
     """First full build of silver and gold, with the cutoff (latest loaded_at) beside them."""
     silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
-    _with_month(silver_dedup(loads)).write.mode("overwrite").partitionBy(MONTH).parquet(silver_dir)
-    silver = read_table(spark, silver_dir)
-    _with_month(gold_features(silver)).write.mode("overwrite").partitionBy(MONTH).parquet(gold_dir)
+    write_by_month(silver_dedup(loads), silver_dir)
+    write_by_month(gold_features(read_table(spark, silver_dir)), gold_dir)
     write_snapshot(loads.agg(F.max("loaded_at").alias("cutoff")), f"{table_root}/{CUTOFF_TABLE}")
 
 
@@ -85,7 +50,7 @@ def stored_cutoff(spark: SparkSession, table_root: str) -> dt.datetime | None:
 
 
 def _changed_gold(silver: DataFrame, touched: DataFrame) -> DataFrame:
-    """Gold rows that may differ after the touched keys changed, with their month."""
+    """Gold rows that may differ after the touched keys changed."""
     span = touched.groupBy("ticker").agg(F.min("bar_date").alias("_first"), F.max("bar_date").alias("_last"))
     affected = silver.join(span.select("ticker"), "ticker", "left_semi")
     order = Window.partitionBy("ticker").orderBy(F.col("bar_date").asc_nulls_last())
@@ -96,7 +61,6 @@ def _changed_gold(silver: DataFrame, touched: DataFrame) -> DataFrame:
         gold.withColumn("_until", last_change + LOOKBACK_ROWS)
         .where((F.col("bar_date") >= F.col("_first")) & (F.col("_pos") <= F.col("_until")))
         .select(*GOLD_COLUMNS)
-        .transform(_with_month)
     )
 
 
@@ -105,26 +69,23 @@ def apply_loads(spark: SparkSession, new_loads: DataFrame, table_root: str) -> t
     silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
     new_loads = new_loads.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not _exists(spark, silver_dir):
+        if not exists(spark, silver_dir):
             build_tables(spark, new_loads, table_root)
             return read_table(spark, silver_dir), read_table(spark, gold_dir)
         if new_loads.isEmpty():
             return read_table(spark, silver_dir), read_table(spark, gold_dir)
-        touched = _with_month(new_loads.select(*KEY).distinct())
-        months = _months(touched)
-        old_months = read_table(spark, silver_dir).where(F.date_format("bar_date", "yyyy-MM").isin(months))
+        touched = new_loads.select(*KEY).distinct()
+        old_months = read_by_month(spark, silver_dir, distinct_months(touched))
         merged = silver_dedup(old_months.select(*BRONZE_COLUMNS).unionByName(new_loads))
-        _replace_months(spark, _with_month(merged), silver_dir)
+        replace_months(spark, merged, silver_dir)
 
         silver = read_table(spark, silver_dir)
-        changed = _changed_gold(silver, touched.drop(MONTH))
         staged_dir = fresh_dir(spark, "changed-gold")
-        changed.write.parquet(staged_dir)
+        _changed_gold(silver, touched).write.parquet(staged_dir)
         changed = spark.read.parquet(staged_dir)
-        gold_months = _months(changed)
-        old_gold = spark.read.parquet(gold_dir).where(F.col(MONTH).isin(gold_months))
+        old_gold = read_by_month(spark, gold_dir, distinct_months(changed))
         kept = old_gold.join(changed.select(*KEY), KEY, "left_anti")
-        _replace_months(spark, kept.unionByName(changed), gold_dir)
+        replace_months(spark, kept.unionByName(changed), gold_dir)
 
         cutoff = new_loads.agg(F.max("loaded_at").alias("cutoff"))
         previous = stored_cutoff(spark, table_root)

@@ -21,13 +21,11 @@ from daybars.operators.payloads import accepted_bars, inspect_documents, raw_sca
 from daybars.operators.responses import INGEST_COLUMNS, files_to_land, ingest_outcomes
 from daybars.plans.load import OUTCOME_COLUMNS
 from daybars.schemas import BAR_COLUMNS, BRONZE_COLUMNS
+from daybars.sources.partitioned import distinct_months, exists, read_by_month, replace_months, write_by_month
 from daybars.sources.raw_store import land_files
 from daybars.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
 from daybars.streaming.gold_updates import apply_loads
 
-KEY = ["ticker", "bar_date"]
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -42,7 +40,8 @@ def load_batch(spark: SparkSession, documents: DataFrame, table_root: str, run_a
 
     The stored bar of a key is the one from the greatest path seen so far (later
     position within a document), so a late document with a smaller path never
-    overrides a greater one, whatever the arrival order.
+    overrides a greater one, whatever the arrival order. Bronze is stored by month and
+    only the months of the batch's bars are rewritten.
     """
     inspected = inspect_documents(raw_scan(documents)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -50,17 +49,13 @@ def load_batch(spark: SparkSession, documents: DataFrame, table_root: str, run_a
             "overwrite"
         ).parquet(f"{table_root}/load_outcomes/batch_id={batch_id}")
         bars = accepted_bars(inspected).select(*BAR_COLUMNS, "source", "blob_path", "bar_pos")
+        stamped = F.lit(run_at).cast("timestamp").alias("loaded_at")
         bronze_dir = f"{table_root}/bronze_with_paths"
-        if current_snapshot(spark, bronze_dir) is not None:
-            stored = read_snapshot(spark, bronze_dir).drop("loaded_at")
-            touched = bars.select(*KEY).distinct()
-            bars = stored.join(touched, KEY, "left_semi").unionByName(bars)
-            untouched = stored.join(touched, KEY, "left_anti")
-        else:
-            untouched = None
-        winners = reduce_batch(bars)
-        merged = winners if untouched is None else untouched.unionByName(winners)
-        write_snapshot(merged.withColumn("loaded_at", F.lit(run_at).cast("timestamp")), bronze_dir)
+        if not exists(spark, bronze_dir):
+            write_by_month(reduce_batch(bars).select("*", stamped), bronze_dir)
+        elif not bars.isEmpty():
+            stored = read_by_month(spark, bronze_dir, distinct_months(bars)).drop("loaded_at")
+            replace_months(spark, reduce_batch(stored.unionByName(bars)).select("*", stamped), bronze_dir)
     finally:
         inspected.unpersist()
 
@@ -83,7 +78,7 @@ def start_load_stream(
 
 
 def stream_bronze(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_snapshot(spark, f"{table_root}/bronze_with_paths").select(*BRONZE_COLUMNS)
+    return read_by_month(spark, f"{table_root}/bronze_with_paths").select(*BRONZE_COLUMNS)
 
 
 # --- replies into landed files --------------------------------------------------------------
