@@ -1,4 +1,4 @@
-"""Tables stored by the month of ``bar_date`` and updated a few months at a time.
+"""Tables stored by the month of a date column (``bar_date`` by default) and updated a few months at a time.
 
 Incremental jobs replace only the months their changes fall in, with Spark's dynamic
 partition overwrite. Rows are staged below the checkpoint folder first, because they
@@ -16,8 +16,8 @@ from daybars.session import fresh_dir
 MONTH = "bar_month"
 
 
-def with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.date_format("bar_date", "yyyy-MM"))
+def with_month(df: DataFrame, date_col: str = "bar_date") -> DataFrame:
+    return df.withColumn(MONTH, F.date_format(date_col, "yyyy-MM"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,20 +35,20 @@ def read_by_month(spark: SparkSession, path: str, months: list[str] | None = Non
     return df.drop(MONTH)
 
 
-def write_by_month(df: DataFrame, path: str) -> None:
+def write_by_month(df: DataFrame, path: str, date_col: str = "bar_date") -> None:
     """Write a whole table partitioned by month, replacing any earlier one."""
-    with_month(df).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    with_month(df, date_col).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
-def distinct_months(df: DataFrame) -> list[str]:
-    """Months holding ``df``'s bar dates: bounded by the calendar, so fine on the driver."""
-    return [r[MONTH] for r in with_month(df.select("bar_date")).select(MONTH).distinct().collect()]
+def distinct_months(df: DataFrame, date_col: str = "bar_date") -> list[str]:
+    """Months holding ``df``'s dates: bounded by the calendar, so fine on the driver."""
+    return [r[MONTH] for r in with_month(df.select(date_col), date_col).select(MONTH).distinct().collect()]
 
 
-def replace_months(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, date_col: str = "bar_date") -> None:
     """Replace, at ``path``, every month present in ``rows`` with exactly those rows."""
     staging = fresh_dir(spark, "staged-months")
-    with_month(rows).write.parquet(staging)
+    with_month(rows, date_col).write.parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

@@ -21,6 +21,7 @@ from daybars.operators.payloads import accepted_bars, inspect_documents, raw_sca
 from daybars.operators.responses import INGEST_COLUMNS, files_to_land, ingest_outcomes
 from daybars.plans.load import OUTCOME_COLUMNS
 from daybars.schemas import BAR_COLUMNS, BRONZE_COLUMNS
+from daybars.session import fresh_dir
 from daybars.sources.partitioned import distinct_months, exists, read_by_month, replace_months, write_by_month
 from daybars.sources.raw_store import land_files
 from daybars.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
@@ -105,19 +106,22 @@ def _fold_replies(
     spark: SparkSession, batch: DataFrame, store_root: str, table_root: str, state_dir: str, batch_id: int
 ) -> None:
     keys = ["ticker", "requested_on"]
-    if current_snapshot(spark, state_dir) is not None:
-        state = read_snapshot(spark, state_dir)
+    if exists(spark, state_dir):
+        months = distinct_months(batch, "requested_on")
+        state = read_by_month(spark, state_dir, months)
         touched = batch.select(*keys).distinct()
-        old_paths = state.join(touched, keys, "left_semi").select("blob_path")
+        # Staged: the months read here are replaced below, before the paths are used.
+        staged = fresh_dir(spark, "ingest-old-paths")
+        state.join(touched, keys, "left_semi").select("blob_path").write.parquet(staged)
+        old_paths = spark.read.parquet(staged)
         both = state.join(touched, keys, "left_semi").unionByName(batch)
         w = Window.partitionBy(*keys).orderBy(F.col("received_at").desc(), F.col("request_id").desc())
         decided = both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        new_state = state.join(touched, keys, "left_anti").unionByName(decided)
+        replace_months(spark, state.join(touched, keys, "left_anti").unionByName(decided), state_dir, "requested_on")
     else:
         old_paths = spark.createDataFrame([], "blob_path string")
-        new_state = batch
-    write_snapshot(new_state, state_dir)
-    state = read_snapshot(spark, state_dir)
+        write_by_month(batch, state_dir, "requested_on")
+    state = read_by_month(spark, state_dir)
     paths = old_paths.unionByName(batch.select("blob_path")).where(F.col("blob_path").isNotNull()).distinct()
     wanted = files_to_land(state.join(paths, "blob_path", "left_semi"))
     landed_dir = f"{table_root}/landed"
@@ -145,7 +149,7 @@ def start_ingest_stream(
 
 
 def stream_ingest_outcomes(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_snapshot(spark, f"{table_root}/ingest_state").select(*INGEST_COLUMNS)
+    return read_by_month(spark, f"{table_root}/ingest_state").select(*INGEST_COLUMNS)
 
 
 # --- bar loads into silver and gold ---------------------------------------------------------
