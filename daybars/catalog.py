@@ -68,30 +68,37 @@ def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lagged_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes 1, 5 and 20 rows earlier for each silver bar."""
     return feat.lagged_closes(_silver(spark, data_dir))
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-, 5- and 20-row simple returns of the close for each silver bar."""
     return feat.returns(_silver(spark, data_dir))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 5-, 20- and 50-row mean closes, partial windows included."""
     return feat.moving_averages(_silver(spark, data_dir))
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row sample standard deviation of daily returns."""
     return feat.volatility(_silver(spark, data_dir))
 
 
 def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's volume over its trailing 20-row mean volume."""
     return feat.volume_ratio(_silver(spark, data_dir))
 
 
 def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily gain and loss and their trailing 14-row means."""
     return feat.gain_loss(_silver(spark, data_dir))
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-row strength index from simple means of percentage gains and losses."""
     return feat.rsi(_silver(spark, data_dir))
 
 
@@ -113,19 +120,23 @@ def gold_features_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next close and 0/1 up-day target for each silver bar; the last row is labelled 0."""
     return labels.next_day_label(_silver(spark, data_dir))
 
 
 def next_day_label_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As next_day_label, dropping rows without a next close."""
     return labels.next_day_label(_silver(spark, data_dir), drop_unlabelled=True)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of silver's key and prices and gold's key and close."""
     silver = _silver(spark, data_dir)
     return quality.check_not_null(silver, feat.gold_features(silver))
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (ticker, bar_date) keys in the load log, silver and gold."""
     loads = read_table(spark, data_dir, "bar_loads")
     silver = _silver(spark, data_dir)
     return quality.check_unique_key(
@@ -134,10 +145,12 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_rsi_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows whose strength index lies outside [0, 100]."""
     return quality.check_rsi_bounds(_gold(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen assertions of the transform as violations and pass/fail."""
     silver = _silver(spark, data_dir)
     return quality.quality_report(silver, feat.gold_features(silver))
 
@@ -152,6 +165,7 @@ def job_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and gold in full; rows and tickers written to each."""
     apply_conf(spark)
     return transform.table_materialize(
         spark, read_table(spark, data_dir, "bar_loads"), fresh_dir(spark, "table_materialize")
@@ -170,20 +184,24 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding yearly folds with train, holdout and test sizes."""
     return ev.walk_forward_folds(_training(spark, data_dir)).select(*ev.FOLD_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold and ticker, fit and holdout rows under ticker-then-date order."""
     training = _training(spark, data_dir)
     return ev.holdout_split(training, ev.walk_forward_folds(training))
 
 
 def holdout_split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold and ticker, fit and holdout rows under date-then-ticker order."""
     training = _training(spark, data_dir)
     return ev.holdout_split_by_date(training, ev.walk_forward_folds(training))
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold, the training majority class and its test accuracy."""
     return ev.majority_baseline(ev.walk_forward_folds(_training(spark, data_dir)))
 
 
@@ -194,26 +212,31 @@ def _rsi_scored(spark: SparkSession, data_dir: str):
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold accuracy, precision and lift of the fixed stand-in score."""
     scored, folds = _rsi_scored(spark, data_dir)
     return ev.classification_metrics(scored, folds)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold exact ROC area of the fixed stand-in score."""
     scored, _ = _rsi_scored(spark, data_dir)
     return ev.roc_auc(scored)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold ROC area from score ranges, within 0.005 of the exact value."""
     scored, _ = _rsi_scored(spark, data_dir)
     return ev.roc_auc_binned(scored)
 
 
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold count and unweighted mean accuracy, ROC area and baseline."""
     scored, folds = _rsi_scored(spark, data_dir)
     return ev.fold_summary(ev.fold_metrics(scored, folds))
 
 
 def training_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, training rows and approximate distinct tickers."""
     return ev.training_coverage_approx(ev.training_set(_gold(spark, data_dir)))
 
 
@@ -228,19 +251,23 @@ def _inspected(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFram
 
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored JSON documents (exact '.json' suffix) and their bytes."""
     return payloads.raw_scan(read_table(spark, data_dir, "price_documents"))
 
 
 def ticker_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage ticker of each listed document, from its file name."""
     listing = payloads.raw_scan(read_table(spark, data_dir, "price_documents"))
     return listing.select("blob_path", payloads.ticker_from_path(F.col("blob_path")).alias("ticker"))
 
 
 def payload_detect_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape label of each listed document, or why it is unreadable."""
     return payloads.payload_detect_source(_inspected(spark, data_dir))
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-document acceptance with a reason and the number of bars sent."""
     return payloads.payload_quarantine(_inspected(spark, data_dir))
 
 
@@ -250,18 +277,22 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_daily_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed bar per date key of each accepted daily-map document."""
     return payloads.parse_daily_map(_inspected(spark, data_dir))
 
 
 def parse_history_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed bar per element of each accepted history-array document."""
     return payloads.parse_history_array(_inspected(spark, data_dir))
 
 
 def series_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted document's bars as one nested series, newest first."""
     return payloads.series_assemble(_inspected(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of listed, accepted and rejected documents, failures by reason, verdict."""
     return _run_summary(payloads.payload_quarantine(_inspected(spark, data_dir)), ok="accepted")
 
 
@@ -302,15 +333,18 @@ def _ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome and retry flag of every captured provider reply."""
     apply_conf(spark)
     return responses.response_classify(read_table(spark, data_dir, "price_responses"))
 
 
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful series refreshed before their run date, and by how many days."""
     return responses.stale_series(_ingest_outcomes(spark, data_dir))
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date: tickers requested, ok, failed, stale, failures by outcome, verdict."""
     return ingest_plan.ingest_run_summary(_ingest_outcomes(spark, data_dir))
 
 
@@ -341,16 +375,19 @@ def _backfill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated decimal bars of the tickers whose history is valid."""
     history = read_table(spark, data_dir, "history_rows")
     return hist.history_normalize(history, _backfill_outcomes(spark, data_dir))
 
 
 def history_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history-array document per ticker whose history is valid."""
     history = read_table(spark, data_dir, "history_rows")
     return hist.history_envelope(history, _backfill_outcomes(spark, data_dir))
 
 
 def backfill_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested, ok and failed tickers of the backfill, failures by type, verdict."""
     return backfill_plan.backfill_run_summary(_backfill_outcomes(spark, data_dir))
 
 
@@ -367,14 +404,17 @@ def _run_backfill(spark: SparkSession, data_dir: str) -> backfill_plan.BackfillR
 
 
 def job_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome per requested ticker; valid histories are landed as documents."""
     return _run_backfill(spark, data_dir).outcomes
 
 
 def raw_land_historical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history documents landed by the backfill, one per ticker."""
     return _run_backfill(spark, data_dir).landed.select("blob_path", "ticker", "last_refreshed", "n_bars")
 
 
 def history_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial load: backfill documents loaded into an empty bronze table."""
     apply_conf(spark)
     root = fresh_dir(spark, "history_to_bronze")
     _, load = backfill_plan.history_to_bronze(
@@ -389,6 +429,7 @@ def history_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land replies, replay all documents into bronze, rebuild silver and gold; returns gold."""
     apply_conf(spark)
     root = fresh_dir(spark, "job_daily_refresh")
     result = refresh_plan.run_daily_refresh(
@@ -429,6 +470,7 @@ def direction_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all rows from the start year with the holdout rule, save, reload and verify."""
     root = fresh_dir(spark, "final_model")
     training = _stored_training(spark, data_dir, root)
     return wf.final_model(spark, training, ev.TRAIN_START_YEAR, f"{root}/model")
