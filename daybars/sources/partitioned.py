@@ -36,8 +36,12 @@ def read_by_month(spark: SparkSession, path: str, months: list[str] | None = Non
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "bar_date") -> None:
-    """Write a whole table partitioned by month, replacing any earlier one."""
-    with_month(df, date_col).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    """Write a whole table partitioned by month, replacing any earlier one.
+
+    Rows are grouped by month first so that each month is one file rather than one per
+    task; a month holds at most about 21 rows per ticker.
+    """
+    with_month(df, date_col).repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def distinct_months(df: DataFrame, date_col: str = "bar_date") -> list[str]:
@@ -51,6 +55,7 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, date_col: st
     with_month(rows, date_col).write.parquet(staging)
     (
         spark.read.parquet(staging)
+        .repartition(MONTH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
