@@ -113,3 +113,44 @@ def history_envelope(history: DataFrame, outcomes: DataFrame) -> DataFrame:
         )
     )
     return grouped.select("ticker", "last_refreshed", "n_bars", document.alias("document"))
+
+
+# Reference SQL over views named watchlist and history_rows.
+_BACKFILL_CTE = """
+with requested as (select distinct ticker from watchlist where provider in ('history', 'both')),
+per_ticker as (
+  select ticker, count(*) as n_rows, max(cast(ts as date)) as last_day,
+         bool_or(volume is null
+                 or coalesce(not isfinite(open), true) or coalesce(not isfinite(high), true)
+                 or coalesce(not isfinite(low), true) or coalesce(not isfinite(close), true))
+           as any_bad
+  from history_rows group by ticker),
+outcomes as (
+  select r.ticker, p.n_rows is not null and not p.any_bad as ok,
+         case when p.n_rows is null then 'empty_history' when p.any_bad then 'bad_row' end as error_type,
+         case when p.n_rows is not null and not p.any_bad then cast(p.n_rows as bigint) end as n_bars,
+         case when p.n_rows is not null and not p.any_bad then p.last_day end as last_refreshed,
+         case when p.n_rows is not null and not p.any_bad then 'historical/' || r.ticker || '.json' end as blob_path
+  from requested r left join per_ticker p on p.ticker = r.ticker)
+"""
+
+JOB_BACKFILL_SQL = _BACKFILL_CTE + "select * from outcomes"
+
+HISTORY_NORMALIZE_SQL = _BACKFILL_CTE + """
+select h.ticker, cast(h.ts as date) as bar_date,
+       cast(cast(h.open as varchar) as decimal(18,6)) as open,
+       cast(cast(h.high as varchar) as decimal(18,6)) as high,
+       cast(cast(h.low as varchar) as decimal(18,6)) as low,
+       cast(cast(h.close as varchar) as decimal(18,6)) as close,
+       cast(h.volume as bigint) as volume
+from history_rows h join outcomes o on o.ticker = h.ticker and o.ok
+"""
+
+BACKFILL_RUN_SUMMARY_SQL = _BACKFILL_CTE + """
+select cast(count(*) as bigint) as n_items, cast(count_if(ok) as bigint) as n_ok,
+       cast(count_if(not ok) as bigint) as n_failed, count_if(not ok) > 0 as any_failed,
+       coalesce((select map(list(error_type order by error_type), list(n order by error_type))
+                 from (select error_type, cast(count(*) as bigint) as n from outcomes
+                       where not ok group by error_type)), map()) as failures
+from outcomes
+"""

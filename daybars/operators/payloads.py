@@ -51,10 +51,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when it has fewer partitions than cores."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD API keep the input's own splits.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 # Reference SQL over a view named price_documents.
