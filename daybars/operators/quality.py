@@ -128,3 +128,12 @@ union all
 select 'gold', 'rsi_bounds', cast(count(*) as bigint), count(*) = 0 from ({CHECK_RSI_BOUNDS_SQL}) rb
 """
 )
+
+TABLE_MATERIALIZE_SQL = _over_tables(
+    """
+select 'silver' as table_name, cast(count(*) as bigint) as n_rows, cast(count(distinct ticker) as bigint) as n_tickers
+from silver
+union all
+select 'gold', cast(count(*) as bigint), cast(count(distinct ticker) as bigint) from gold
+"""
+)
