@@ -423,7 +423,7 @@ def training_coverage_approx(training: DataFrame, relative_error: float = 0.01)
     ).select(F.col("year").cast("int"), "n_rows", "n_tickers_approx")
 
 
-# Reference SQL. The training frame is stated over a view named gold; the fold queries
+# Equivalent DuckDB SQL. The training frame is stated over a view named gold; the fold queries
 # take the start and first test years and count rows directly, without the shortcuts
 # used above, so they also serve as a brute-force check.
 TRAINING_SET_OVER_GOLD_SQL = """
@@ -440,7 +440,7 @@ where return_1d is not null and return_5d is not null and return_20d is not null
 
 
 def training_sql(gold_sql: str) -> str:
-    """Reference SQL of the training frame over a gold query, as a CTE named training."""
+    """Equivalent DuckDB SQL of the training frame over a gold query, as a CTE named training."""
     return f"with gold as ({gold_sql}), training as ({TRAINING_SET_OVER_GOLD_SQL})"
 
 
@@ -569,7 +569,7 @@ def _gold_over_loads() -> str:
     return GOLD_FEATURES_SQL
 
 
-# Reference SQL of the evaluation queries over a view named bar_loads, default years.
+# Equivalent DuckDB SQL of the evaluation queries over a view named bar_loads, default years.
 TRAINING_SET_SQL = training_sql(_gold_over_loads()) + "\nselect * from training"
 WALK_FORWARD_FOLDS_SQL = folds_query_sql(_gold_over_loads(), TRAIN_START_YEAR, FIRST_TEST_YEAR)
 HOLDOUT_SPLIT_SQL = holdout_split_sql(_gold_over_loads(), TRAIN_START_YEAR, FIRST_TEST_YEAR)

@@ -141,7 +141,7 @@ def gold_features_window(
     return gold_features(scoped).where(F.col("bar_date") >= F.lit(from_date).cast("date"))
 
 
-# Reference SQL, over a view named silver holding one row per (ticker, bar_date).
+# Equivalent DuckDB SQL, over a view named silver holding one row per (ticker, bar_date).
 _FEATURES_SQL = """
 with base as (
   select ticker, bar_date, close, volume,
@@ -184,7 +184,7 @@ from rs
 
 
 def features_sql(silver_sql: str) -> str:
-    """Reference SQL of every gold feature and helper column over a silver query."""
+    """Equivalent DuckDB SQL of every gold feature and helper column over a silver query."""
     return f"with silver as ({silver_sql}), all_features as ({_FEATURES_SQL.strip()})"
 
 
@@ -194,7 +194,7 @@ def _over_silver(select_list: str) -> str:
     return f"{features_sql(SILVER_DEDUP_SQL)}\nselect {select_list} from all_features"
 
 
-# Reference SQL of each feature query, over a view named bar_loads.
+# Equivalent DuckDB SQL of each feature query, over a view named bar_loads.
 LAGGED_CLOSES_SQL = _over_silver(
     "ticker, bar_date, close, p1 as prev_close_1d, p5 as prev_close_5d, p20 as prev_close_20d"
 )

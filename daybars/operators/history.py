@@ -115,7 +115,7 @@ def history_envelope(history: DataFrame, outcomes: DataFrame) -> DataFrame:
     return grouped.select("ticker", "last_refreshed", "n_bars", document.alias("document"))
 
 
-# Reference SQL over views named watchlist and history_rows.
+# Equivalent DuckDB SQL over views named watchlist and history_rows.
 _BACKFILL_CTE = """
 with requested as (select distinct ticker from watchlist where provider in ('history', 'both')),
 per_ticker as (

@@ -39,7 +39,7 @@ def next_day_label(silver: DataFrame, drop_unlabelled: bool = False) -> DataFram
     return out
 
 
-# Reference SQL over a view named silver.
+# Equivalent DuckDB SQL over a view named silver.
 _NEXT_DAY_LABEL_SQL = """
 select ticker, bar_date, cast(close as double) as close,
        cast(lead(close) over (partition by ticker order by bar_date asc nulls last) as double) as next_close,
@@ -55,6 +55,6 @@ def _label_sql(where: str) -> str:
     return f"with silver as ({SILVER_DEDUP_SQL}), labelled as ({_NEXT_DAY_LABEL_SQL}) select * from labelled {where}"
 
 
-# Reference SQL of the labelling queries, over a view named bar_loads.
+# Equivalent DuckDB SQL of the labelling queries, over a view named bar_loads.
 NEXT_DAY_LABEL_SQL = _label_sql("")
 NEXT_DAY_LABEL_DROPPED_SQL = _label_sql("where next_close is not null")

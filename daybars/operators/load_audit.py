@@ -51,7 +51,7 @@ def load_lag(loads: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     )
 
 
-# Reference SQL over a view named bar_loads.
+# Equivalent DuckDB SQL over a view named bar_loads.
 BAR_REVISIONS_SQL = """
 select ticker, bar_date, cast(count(*) as bigint) as n_loads,
        cast(count(distinct struct_pack(open := open, high := high, low := low, close := close, volume := volume))

@@ -60,7 +60,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partitions < cores else df
 
 
-# Reference SQL over a view named price_documents.
+# Equivalent DuckDB SQL over a view named price_documents.
 RAW_SCAN_SQL = """
 select blob_path, content from price_documents where suffix(blob_path, '.json')
 """

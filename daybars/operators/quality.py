@@ -75,7 +75,7 @@ def quality_report(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over views named silver and gold.
+# Equivalent DuckDB SQL over views named silver and gold.
 CHECK_NOT_NULL_SQL = """
 select 'silver' as table_name, c as column_name, cast(v as bigint) as violations, v = 0 as passed from (
   select unnest(['ticker','bar_date','open','high','low','close','volume']) as c,
@@ -113,7 +113,7 @@ def _over_tables(check_sql: str) -> str:
     return f"with silver as ({SILVER_DEDUP_SQL}), gold as ({GOLD_FEATURES_SQL})\n{check_sql}"
 
 
-# Reference SQL of the checks, over a view named bar_loads.
+# Equivalent DuckDB SQL of the checks, over a view named bar_loads.
 CHECK_NOT_NULL_OVER_LOADS_SQL = _over_tables(CHECK_NOT_NULL_SQL)
 CHECK_UNIQUE_KEY_OVER_LOADS_SQL = _over_tables(CHECK_UNIQUE_KEY_SQL)
 CHECK_RSI_BOUNDS_OVER_LOADS_SQL = _over_tables(CHECK_RSI_BOUNDS_SQL)

@@ -42,7 +42,7 @@ def silver_dedup(loads: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for silver_dedup, over a view named bar_loads.
+# Equivalent DuckDB SQL for silver_dedup, over a view named bar_loads.
 SILVER_DEDUP_SQL = """
 select ticker, bar_date, open, high, low, close, volume, source, loaded_at
 from (
@@ -55,7 +55,7 @@ from (
 where rn = 1
 """
 
-# Reference SQL for silver_cast, over a view named bar_loads.
+# Equivalent DuckDB SQL for silver_cast, over a view named bar_loads.
 SILVER_CAST_SQL = """
 select ticker, bar_date, cast(open as decimal(18,6)) as open, cast(high as decimal(18,6)) as high,
        cast(low as decimal(18,6)) as low, cast(close as decimal(18,6)) as close,
