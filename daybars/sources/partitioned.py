@@ -28,11 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_by_month(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
-    """The table (only ``months`` when given, pruned to those folders), without ``bar_month``."""
-    df = spark.read.parquet(path)
-    if months is not None:
-        df = df.where(F.col(MONTH).isin(months))
-    return df.drop(MONTH)
+    """The table without ``bar_month``; with ``months``, only those month folders.
+
+    Naming the folders avoids listing every month of the table, which matters on object
+    stores; months that do not exist yet are skipped.
+    """
+    if months is None:
+        return spark.read.parquet(path).drop(MONTH)
+    folders = [f"{path}/{MONTH}={m}" for m in sorted(set(months)) if m is not None]
+    folders = [f for f in folders if exists(spark, f)]
+    if not folders:
+        return spark.read.parquet(path).where(F.lit(False)).drop(MONTH)
+    return spark.read.option("basePath", path).parquet(*folders).drop(MONTH)
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "bar_date") -> None:
