@@ -3,13 +3,17 @@
 import datetime as dt
 import json
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 PLAIN_INTEGER = re.compile(r"[+-]?[0-9]+")
 ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
+# Wide enough for any digit string a document may hold.
+WIDE = Context(prec=400)
+
+
 class Bad(Exception):
     pass
 
@@ -54,7 +58,7 @@ def _price(v):
         d = Decimal(repr(v))
     else:
         raise Bad()
-    q = d.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    q = d.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP, context=WIDE)
     if abs(q) >= Decimal(10) ** 12:
         raise TooBig()
     return q
