@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from daybars.operators import history, payloads, responses
+from daybars.operators import history, responses
 from daybars.plans.load import run_load
 from tests.doc_model import decode, inspect as model_inspect
 

@@ -4,7 +4,6 @@ import os
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybars.operators import payloads
 from daybars.operators.merge import reduce_batch
