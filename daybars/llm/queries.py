@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybars.llm.edited_texts import fingerprint_edits
 from daybars.llm.lines import keep_lines, line_keep_bitmaps
 from daybars.llm.near_duplicates import near_duplicate_groups
 from daybars.llm.packing import pack, token_pieces
@@ -48,3 +49,8 @@ def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> Data
     kept = keep_lines(docs, line_keep_bitmaps(docs, min_docs=3, min_chars=20))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, with their estimated likeness."""
+    return fingerprint_edits(read_table(spark, data_dir, "documents"))
