@@ -8,17 +8,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybars.llm.decontamination import leaked_items
 from daybars.llm.edited_texts import fingerprint_edits
+from daybars.llm.language_model import score_texts
 from daybars.llm.lines import keep_lines, line_keep_bitmaps
 from daybars.llm.near_duplicates import near_duplicate_groups
 from daybars.llm.packing import pack, token_pieces
 from daybars.llm.passages import remove_repeated_passages
+from daybars.llm.personal_data import find_personal_data, span_digests
+from daybars.llm.quality import score, train
 from daybars.sources.tables import read_table
 
 CAPACITY = 2048
+QUALITY_FOLDS = 4
+MODEL_FOLDS = 7
+HELD_OUT_FOLD = 2
+KEPT_SCORE = 0.7
 
 
 def word_tokenizer() -> str:
@@ -28,7 +37,12 @@ def word_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in as few 2048-token sequences as possible."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), word_tokenizer(), CAPACITY)
+    return packed(read_table(spark, data_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Pieces of the documents with a checksum of their ids and their place in a sequence."""
+    pieces = token_pieces(docs, word_tokenizer(), CAPACITY)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), CAPACITY)
 
 
@@ -54,3 +68,40 @@ def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> Data
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and of an edited copy, with their estimated likeness."""
     return fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of documents and the benchmark items that they hold, verbatim or re-parameterised."""
+    return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return span_digests(docs, find_personal_data(docs))
+
+
+def _held_out(doc_id: str, folds: int) -> Column:
+    """Whether a document stays out of training; a null id does not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == HELD_OUT_FOLD, F.lit(False))
+
+
+def quality_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
+    """The quality classifier, learned from the labelled documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out("doc_id", QUALITY_FOLDS))
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
+    return train(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; a quarter of the labels is held out to measure it."""
+    scored = score(read_table(spark, data_dir, "documents").select("doc_id", "text"), quality_weights(spark, data_dir))
+    kept = (F.col("score") >= KEPT_SCORE).cast("int")
+    return scored.select("doc_id", _held_out("doc_id", QUALITY_FOLDS).alias("held_out"), "score", kept.alias("predicted"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document; one in seven is held out of training."""
+    held_out = _held_out("doc_id", MODEL_FOLDS)
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
