@@ -179,12 +179,26 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 1, samples: int
         counts = share.counts[share.word]
         by_pair = [np.ones(len(counts)), counts > 0, np.log10((counts + 1) / (totals[2, 2] + totals[2, 0] + 1)), np.log10(chance / samples)]
         keys, row = np.unique(share.keys, return_inverse=True)
-        sums = [np.bincount(row, share.times * x[share.pair], len(keys)) for x in by_pair]
-        return pa.table({"key": keys, "n_tokens": sums[0], "n_known": sums[1], "base_score": sums[2], "score": sums[3]})
+        sums = np.array([np.bincount(row, share.times * x[share.pair], len(keys)) for x in by_pair])
+        bucket = (keys >> 1) % parts
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(parts + 1))
+        spans = [(k, order[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pa.table(
+            [pa.array([k for k, _ in spans], pa.int32()), pa.array([keys[x].tobytes() for _, x in spans], pa.binary()), pa.array([sums[:, x].T.tobytes() for _, x in spans], pa.binary())],
+            ["bucket", "keys", "sums"],
+        )
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, sums = (b"".join(table.column(x).to_pylist()) for x in ("keys", "sums"))
+        keys, row = np.unique(np.frombuffer(keys, np.int64), return_inverse=True)
+        sums = np.frombuffer(sums, np.float64).reshape(-1, len(names))
+        return pa.table({"key": keys} | {x: np.bincount(row, sums[:, k], len(keys)) for k, x in enumerate(names)})
 
     names = ["n_tokens", "n_known", "base_score", "score"]
-    scored = shares.groupBy("part").applyInArrow(score, "key long, " + ", ".join(f"{x} double" for x in names))
-    scored = stored(scored.groupBy("key").agg(*(F.sum(x).alias(x) for x in names)), "text_scores")
+    scored = shares.groupBy("part").applyInArrow(score, "bucket int, keys binary, sums binary")
+    scored = scored.groupBy("bucket").applyInArrow(add, "key long, " + ", ".join(f"{x} double" for x in names))
+    scored = stored(scored, "text_scores")
     shares.unpersist()
     rows = docs.select("doc_id", (F.shiftleft(row_key, 1).bitwiseOR(trains)).alias("key"))
     # Repeats of a row share a key, under which their equal sums were added up.
