@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybars.llm import blocks
 from daybars.llm.storage import stored
 from daybars.llm.words import Words, mix, pieces, window_hashes
 
 SHINGLE = 5
 SYMBOLS = 64
 CHUNK = 4
+ROUNDS = 3
 RADIUS = 2 * (SYMBOLS // CHUNK) - 1
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 2**31, SYMBOLS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -99,11 +101,33 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"key": mix(key + np.uint64((chunk * CHUNK + left_out) << 48)).view(np.int64), "node": node})
 
 
-def _within_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of nodes under one key, in different components, whose signatures lie within the radius.
+
+    Rows come sorted by key. A key's nodes are compared in blocks and only near pairs leave.
+    """
+
+    def compare(nodes: np.ndarray, roots: np.ndarray, signatures: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(nodes), 256):
+            for j in range(i, len(nodes), 256):
+                errors = (signatures[i : i + 256, None] != signatures[None, j : j + 256]).sum(axis=2)
+                a, b = np.nonzero((errors <= RADIUS) & (roots[i : i + 256, None] < roots[None, j : j + 256]))
+                if len(a):
+                    yield pa.record_batch({"a": nodes[i + a], "b": nodes[j + b]})
+
+    held: list[np.ndarray] = []
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint16).reshape(-1, SYMBOLS) for x in ("sa", "sb"))
-        near = pa.array((a != b).sum(axis=1) <= RADIUS)
-        yield batch.select(["a", "b"]).filter(near)
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+        own = [batch.column(x).to_numpy() for x in ("key", "node", "root")] + [signatures]
+        held = [np.concatenate(x) for x in zip(held, own)] if held else own
+        if not len(held[0]):
+            continue
+        cuts = np.flatnonzero(np.append(True, held[0][1:] != held[0][:-1]))
+        for a, b in zip(cuts, cuts[1:]):
+            yield from compare(*(x[a:b] for x in held[1:]))
+        held = [x[cuts[-1] :] for x in held]
+    if held:
+        yield from compare(*held[1:])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -129,14 +153,21 @@ def components(edges: DataFrame) -> DataFrame:
         before = after
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose signatures lie within the radius and whose sets are similar enough."""
-    sa, sb = (nodes.select(F.col("node").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
-    near = pairs.join(sa, "a").join(sb, "b").select("a", "b", "sa", "sb").mapInArrow(_within_radius, "a long, b long")
+def _apart(shared: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Keys whose nodes are not all in one component yet, as (key, node, root)."""
+    if roots is None:
+        return shared.select("key", "node", "popularity", F.col("node").alias("root"))
+    placed = shared.join(roots, "node", "left").select("key", "node", "popularity", F.coalesce("root", "node").alias("root"))
+    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return placed.join(apart.select("key"), "key")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose sets are similar enough."""
     xa, xb = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"x{x}")) for x in "ab")
     both = F.size(F.array_intersect("xa", "xb"))
     similar = 100 * both >= percent * (F.size("xa") + F.size("xb") - both)
-    return near.join(xb, "b").join(xa, "a").where(similar).select("a", "b")
+    return pairs.join(xb, "b").join(xa, "a").where(similar).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -150,16 +181,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     and link with nothing. Rows that repeat a doc_id are kept or dropped by that id together;
     a null doc_id never names a group unless all of its documents lack one.
 
-    Documents with equal sets form one node. In each shared key the nodes are first compared
-    with the smallest one, which connects groups of copies with as many pairs as nodes; only
-    keys whose nodes are still apart are compared pair by pair.
+    Documents with equal sets form one node. In a few rounds each shared key names a leader, first
+    the node that shares keys with most others, and each node is compared with the leader it shares most keys with; this connects groups of
+    copies with as many pairs as nodes. Then all near signatures under keys whose nodes are
+    still apart are compared, so no link between two components is missed.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, n_shingles long, node long, signature binary"), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     nodes = stored(nodes, "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_file, "key long, node long")
-    least = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    shared = stored(keys.join(least.select("key", "first"), "key"), "shared_keys")
+    several = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
+    shared = keys.join(several.where("low != high").select("key", "size"), "key")
+    # The original of many edited copies shares more keys with them than they do with each other.
+    popular = shared.groupBy("node").agg(F.sum("size").alias("popularity"))
+    shared = stored(shared.select("key", "node").join(popular, "node"), "shared_keys")
 
     wanted = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
     sets = docs.select("doc_id", "text").mapInArrow(_sets, "node long, doc_id long, shingles array<int>")
@@ -167,17 +202,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = sets.alias("s").join(wanted.alias("w"), match, "left_semi").select("node", "shingles")
     sets = stored(sets, "shingle_sets")
 
-    stars = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_confirmed(stars, nodes, sets, percent), "links")
-    roots = components(links)
-
-    placed = shared.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = placed.join(apart.select("key"), "key")
-    a, b = (placed.select("key", F.col("node").alias(x), F.col("root").alias(f"r{x}")) for x in "ab")
-    across = a.join(b, "key").where("ra < rb").select("a", "b").distinct()
-    across = across.join(stars, ["a", "b"], "left_anti").join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    roots = components(links.union(_confirmed(across, nodes, sets, percent)).union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    links = roots = None
+    for step in range(ROUNDS):
+        placed = _apart(shared, roots)
+        rank = F.struct(F.col("popularity") if step == 0 else F.xxhash64("node", F.lit(step)), "node")
+        leader = F.max_by(F.struct("node", "root"), rank).alias("leader")
+        shares = placed.join(placed.groupBy("key").agg(leader), "key").where("root != leader.root")
+        shares = shares.groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b")).agg(F.count("*").alias("n"))
+        closest = shares.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+        found = stored(_confirmed(closest, sets, percent), "links")
+        links = found if links is None else links.union(found)
+        roots = components(links)
+
+    rest = _apart(shared, roots).join(nodes.select("node", "signature"), "node")
+    rest = rest.repartition(blocks.partitions(rest), "key").sortWithinPartitions("key", "root")
+    across = rest.mapInArrow(_near_pairs, "a long, b long").distinct()
+    roots = components(links.union(_confirmed(across, sets, percent)))
 
     group = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     names = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
