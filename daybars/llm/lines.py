@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybars.llm import blocks
 from daybars.llm.storage import stored
@@ -151,16 +152,17 @@ def line_keep_bitmaps(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
 def keep_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` with only the kept lines in ``text`` and the columns n_lines and n_dropped added."""
     names = [x for x in docs.columns if x not in ("n_lines", "n_dropped")]
-    joined = docs.select(*names, _row_key().alias("row_key")).join(bitmaps, "row_key").select(*names, "n_lines", "n_dropped", "keep")
+    same = F.xxhash64("d.doc_id", "d.text") == F.col("b.row_key")
+    joined = docs.alias("d").join(bitmaps.alias("b"), same).select(*(f"d.`{x}`" for x in names), "b.n_lines", "b.n_dropped", "b.keep")
+    place = names.index("text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, (n, keep) in enumerate(zip(batch.column("n_lines").to_pylist(), batch.column("keep").to_pylist())):
+            texts = batch.column(place).to_pylist()
+            for i, (n, keep) in enumerate(zip(batch.column(len(names)).to_pylist(), batch.column(len(names) + 2).to_pylist())):
                 bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8), count=n)
                 if not bits.all():
                     texts[i] = "\n".join(line for line, bit in zip(texts[i].split("\n"), bits) if bit)
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type)).drop_columns(["keep"])
+            yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type)).remove_column(len(names) + 2)
 
-    return joined.mapInArrow(apply, joined.drop("keep").schema)
+    return joined.mapInArrow(apply, StructType(joined.schema.fields[:-1]))

@@ -129,14 +129,13 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
             lengths, copies = room[gap].pop() if gap is not None else ((), n)
             if gap is not None and not room[gap]:
                 del room[gap]
-            gap = capacity if gap is None else gap
-            each = min(n // copies, gap // length) if n >= copies else 0
-            if each:
-                n -= each * copies
-            else:
-                room.setdefault(gap, []).append((lengths, copies - n))
-                copies, each, n = n, 1, 0
-            room.setdefault(gap - each * length, []).append((lengths + (length,) * each, copies))
+            space = capacity if gap is None else gap
+            each = min(n, space // length)
+            used = min(copies, n // each)
+            if gap is not None and used < copies:
+                room.setdefault(gap, []).append((lengths, copies - used))
+            room.setdefault(space - each * length, []).append((lengths + (length,) * each, used))
+            n -= each * used
     return full + [x for group in room.values() for x in group]
 
 
