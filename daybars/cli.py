@@ -85,9 +85,13 @@ def main(argv: list[str] | None = None) -> int:
         failed = _verdict(result.summary)
     elif args.job == "load":
         from daybars.plans.load import run_load
+        from daybars.sources.snapshots import current_snapshot, read_snapshot
 
+        # A prefix names a part of the documents, so stored bars of all others must stay.
+        bronze = f"{args.tables}/bronze"
+        existing = read_snapshot(spark, bronze) if args.prefix and current_snapshot(spark, bronze) else None
         result = run_load(
-            spark, spark.read.parquet(args.documents), args.tables, now, args.prefix, args.precedence
+            spark, spark.read.parquet(args.documents), args.tables, now, args.prefix, args.precedence, existing
         )
         failed = _verdict(result.summary)
     elif args.job == "daily":

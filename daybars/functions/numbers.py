@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PRICE_LIMIT = 10**12  # prices are stored as decimal(18,6)
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
@@ -35,15 +35,15 @@ def price(kind: Column, text: Column) -> tuple[Column, Column, Column]:
     return F.when(ok & ~too_big, wide.cast("decimal(18,6)")), ~ok, too_big
 
 
-def volume(kind: Column, text: Column, as_long: Column) -> tuple[Column, Column, Column]:
+def volume(kind: Column, text: Column, as_long: Column, number_allowed: Column) -> tuple[Column, Column, Column]:
     """(bigint volume, malformed flag, storage flag).
 
-    Text must be integer text; a JSON number keeps its integer part (toward zero), which
+    Text must be integer text; where ``number_allowed``, a JSON number keeps its integer part (toward zero), which
     ``as_long`` (the value read as bigint) already holds. Values beyond 64 bits cannot be
     stored.
     """
     is_text = (kind == "STRING") & text.rlike(PLAIN_INTEGER)
-    is_number = _is_number(kind) & ~text.isin("Infinity", "-Infinity", "NaN")
+    is_number = number_allowed & _is_number(kind) & ~text.isin("Infinity", "-Infinity", "NaN")
     ok = F.coalesce(is_text | is_number, F.lit(False))
     value = F.when(is_text, text.try_cast("decimal(38,0)").try_cast("bigint")).otherwise(as_long)
     too_big = ok & value.isNull()

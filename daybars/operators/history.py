@@ -14,10 +14,15 @@ HISTORY_PROVIDERS = ("history", "both")
 def shortest_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the double, in plain (non-exponent) form."""
     text = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(text.contains("E"), plain).otherwise(text)
+    # Exponent form is d.dddE±n; moving the point in the text keeps every digit.
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, "^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    fraction = F.substr(padded, power + 2, F.length(padded))
+    large = F.concat(sign, F.substr(padded, F.lit(1), power + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(text.contains("E"), F.when(power < 0, small).otherwise(large)).otherwise(text)
 
 
 def _bad_row(rows: DataFrame) -> Column:

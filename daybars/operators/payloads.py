@@ -98,10 +98,10 @@ def _elements(doc: Column, is_daily: Column) -> Column:
     return F.when(is_daily, daily).otherwise(history)
 
 
-def _typed_bar(e: Column) -> Column:
+def _typed_bar(e: Column, is_daily: Column) -> Column:
     bar_date = numbers.iso_date(e["date_text"])
     parts = {p: numbers.price(e[f"{p}_kind"], e[f"{p}_text"]) for p in PRICES}
-    vol = numbers.volume(e["volume_kind"], e["volume_text"], e["volume_long"])
+    vol = numbers.volume(e["volume_kind"], e["volume_text"], e["volume_long"], ~is_daily)
     bad = bar_date.isNull()
     big = F.lit(False)
     for value, is_bad, is_big in list(parts.values()) + [vol]:
@@ -166,7 +166,7 @@ def inspect_documents(listing: DataFrame, keep: list[str] | None = None) -> Data
         lr_text.alias("lr_text"),
         numbers.iso_date(lr_text).alias("last_refreshed"),
         container_ok.alias("container_ok"),
-        F.transform(_elements(doc, is_daily), _typed_bar).alias("bars"),
+        F.transform(_elements(doc, is_daily), lambda e: _typed_bar(e, is_daily)).alias("bars"),
         (has_key(doc, "Note") | has_key(doc, "Information")).alias("notice"),
     )
     first_bad = F.try_element_at(F.filter("bars", lambda b: b["bad"]), F.lit(1))

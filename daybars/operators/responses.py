@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybars.operators.payloads import DAILY, inspect_documents
+from daybars.operators.payloads import DAILY, inspect_documents, keep_where
 
 RETRYABLE_TRANSPORT = ("connect_error", "read_timeout")
 RETRYABLE_OUTCOMES = ("rate_limited", "server_error")
@@ -127,10 +127,5 @@ def files_to_land(outcomes: DataFrame) -> DataFrame:
 
 def stale_series(outcomes: DataFrame) -> DataFrame:
     """Successful series refreshed before their run date, with how many days behind."""
-    return outcomes.where(F.col("ok")).select(
-        "ticker",
-        "requested_on",
-        "last_refreshed",
-        F.datediff("requested_on", "last_refreshed").cast("int").alias("days_behind"),
-        "stale",
-    )
+    days_behind = F.datediff("requested_on", "last_refreshed").cast("int").alias("days_behind")
+    return keep_where(outcomes, F.col("ok"), ["ticker", "requested_on", "last_refreshed", days_behind, "stale"])

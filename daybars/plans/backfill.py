@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybars.operators.history import backfill_outcomes, history_envelope
 from daybars.operators.outcomes import run_summary
 from daybars.plans.load import LoadResult, run_load
-from daybars.sources.raw_store import land_files, read_landed
+from daybars.sources.raw_store import land_files, landable
 from daybars.sources.snapshots import read_snapshot, write_snapshot
 
 
@@ -19,6 +19,7 @@ from daybars.sources.snapshots import read_snapshot, write_snapshot
 class BackfillResult:
     outcomes: DataFrame
     landed: DataFrame
+    files: DataFrame
     summary: DataFrame
 
 
@@ -47,6 +48,7 @@ def run_backfill(
     return BackfillResult(
         outcomes=outcomes,
         landed=read_snapshot(spark, f"{table_root}/landed_historical"),
+        files=landable(documents),
         summary=backfill_run_summary(outcomes),
     )
 
@@ -65,6 +67,5 @@ def history_to_bronze(
 ) -> tuple[BackfillResult, LoadResult]:
     """Initial load: backfill every requested ticker, then load the documents into empty bronze."""
     backfill = run_backfill(spark, watchlist, history, store_root, table_root)
-    landed = read_landed(spark, store_root, backfill.landed)
-    load = run_load(spark, landed, table_root, run_at, prefix="historical/")
+    load = run_load(spark, backfill.files, table_root, run_at, prefix="historical/")
     return backfill, load

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from daybars.plans.ingest import IngestResult, run_ingest
 from daybars.plans.load import LoadResult, run_load
 from daybars.plans.transform import TransformResult, run_transform
-from daybars.sources.raw_store import read_landed
 
 
 @dataclass
@@ -42,12 +41,10 @@ def run_daily_refresh(
 ) -> DailyRefreshResult:
     """Ingest, then load the whole store into bronze, then rebuild silver and gold.
 
-    Landed files are written (and read back from the store) before the load reads the
-    store, so the load sees exactly what was landed. Every table is written before any
+    The load takes the landed files as they were written, without listing the store again. Every table is written before any
     verdict is drawn; the outcome tables of both steps are kept.
     """
     ingest = run_ingest(spark, responses, store_root, f"{table_root}/ingest")
-    landed = read_landed(spark, store_root, ingest.landed)
-    load = run_load(spark, overlay_store(documents, landed), f"{table_root}/load", run_at)
+    load = run_load(spark, overlay_store(documents, ingest.files), f"{table_root}/load", run_at)
     transform = run_transform(spark, load.bronze, f"{table_root}/transform")
     return DailyRefreshResult(ingest, load, transform)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybars.operators.outcomes import run_summary
 from daybars.operators.responses import INGEST_COLUMNS, files_to_land, ingest_outcomes
-from daybars.sources.raw_store import land_files
+from daybars.sources.raw_store import land_files, landable
 from daybars.sources.snapshots import read_snapshot, write_snapshot
 
 
@@ -18,6 +18,7 @@ from daybars.sources.snapshots import read_snapshot, write_snapshot
 class IngestResult:
     outcomes: DataFrame
     landed: DataFrame
+    files: DataFrame
     summary: DataFrame
 
 
@@ -42,6 +43,7 @@ def run_ingest(
     return IngestResult(
         outcomes=stored,
         landed=read_snapshot(spark, f"{table_root}/landed_daily"),
+        files=landable(files_to_land(outcomes)),
         summary=ingest_run_summary(stored),
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def _land(store_root: str, carried: list[str], schema: pa.Schema):
     def write(batches):
         from pyarrow import fs as pafs
@@ -40,6 +41,15 @@ def _land(store_root: str, carried: list[str], schema: pa.Schema):
     return write
 
 
+def landable(files: DataFrame) -> DataFrame:
+    """Files with content whose path stays below the store root.
+
+    Dots within a name are fine; only a whole ``..`` segment climbs out of the root.
+    """
+    climbs = F.col("blob_path").rlike(r"(^|/)\.\.(/|$)") | F.col("blob_path").startswith("/")
+    return files.where(~climbs & F.col("content").isNotNull())
+
+
 def land_files(files: DataFrame, store_root: str) -> DataFrame:
     """Write each ``content`` at ``store_root/blob_path``, replacing any existing file.
 
@@ -47,7 +57,6 @@ def land_files(files: DataFrame, store_root: str) -> DataFrame:
     once (for example by writing it as a table) to perform the writes. Paths must be
     relative and must not climb out of the root.
     """
-    safe = ~F.col("blob_path").contains("..") & ~F.col("blob_path").startswith("/")
     carried = [c for c in files.columns if c != "content"]
     out_schema = T.StructType(
         [f for f in files.schema.fields if f.name != "content"]
@@ -56,7 +65,7 @@ def land_files(files: DataFrame, store_root: str) -> DataFrame:
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields]
     )
-    return files.where(safe & F.col("content").isNotNull()).mapInArrow(
+    return landable(files).mapInArrow(
         _land(store_root, carried, arrow_schema), out_schema
     )
 
@@ -89,10 +98,3 @@ def read_store(spark: SparkSession, store_root: str) -> DataFrame:
         F.col("length").alias("content_length"),
         F.col("modificationTime").alias("modified_at"),
     )
-
-
-def read_landed(spark: SparkSession, store_root: str, landed: DataFrame) -> DataFrame:
-    """The files a landing step wrote, read back from the store (empty when none were)."""
-    if landed.isEmpty():
-        return spark.createDataFrame([], "blob_path string, content binary, content_length bigint, modified_at timestamp")
-    return read_store(spark, store_root).join(landed.select("blob_path"), "blob_path", "left_semi")

@@ -64,6 +64,12 @@ def _price(v):
     return q
 
 
+def _volume_text(v):
+    if not isinstance(v, str):
+        raise Bad()
+    return _volume(v)
+
+
 def _volume(v):
     if isinstance(v, bool) or v is None:
         raise Bad()
@@ -118,7 +124,7 @@ def inspect(blob_path, content):
                 if name not in fields:
                     raise Bad()
             bar_date = _date(day)
-            for name, fn in zip(names, [_price] * 4 + [_volume]):
+            for name, fn in zip(names, [_price] * 4 + [_volume_text if source == "alpha_vantage" else _volume]):
                 try:
                     values.append(fn(fields[name]))
                 except TooBig:

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from daybars.operators import history, payloads, responses
-from daybars.plans.backfill import run_backfill
+from daybars.plans.backfill import history_to_bronze, run_backfill
 from daybars.plans.ingest import run_ingest
 from daybars.schemas import PRICE_RESPONSES
 
@@ -71,16 +71,16 @@ def test_final_attempt_decides_and_ok_bodies_land_byte_for_byte(spark, scratch):
 
 def _history_rows(spark):
     rows = [
-        ("AAPL", dt.datetime(2026, 4, 22), 100.0, 105.0, 99.0, 104.0, 1000000, 0.0, 0.0),
-        ("AAPL", dt.datetime(2026, 4, 24), 102.0, 108.0, 101.0, 107.0, 1200000, 0.0, 0.0),
-        ("AAPL", dt.datetime(2026, 4, 23, 5), 101.0, 106.0, 100.0, 41.44679946899414, 1100000, 0.0, 0.0),
-        ("BADT", dt.datetime(2026, 4, 23), float("nan"), 1.0, 1.0, 1.0, 1, 0.0, 0.0),
+        ("KLMN", dt.datetime(2025, 11, 12), 2.5, 3.0, 2.25, 2.75, 10, 0.0, 0.0),
+        ("KLMN", dt.datetime(2025, 11, 14), 2.75, 4.0, 2.5, 3.5, 30, 0.0, 0.0),
+        ("KLMN", dt.datetime(2025, 11, 13, 5), 0.0009999999776482583, 12345678.0, 0.5, 41.44679946899414, 20, 0.0, 0.0),
+        ("BADT", dt.datetime(2025, 11, 13), float("nan"), 1.0, 1.0, 1.0, 1, 0.0, 0.0),
     ]
     hist = spark.createDataFrame(
         rows, "ticker string, ts timestamp_ntz, open double, high double, low double, close double, "
               "volume bigint, dividends double, stock_splits double")
     watch = spark.createDataFrame(
-        [("AAPL", "history"), ("BADT", "both"), ("NONE", "history"), ("DAILY", "daily")],
+        [("KLMN", "history"), ("BADT", "both"), ("NONE", "history"), ("DAILY", "daily")],
         "ticker string, provider string")
     return watch, hist
 
@@ -89,19 +89,31 @@ def test_backfill_outcomes_and_document_round_trip(spark, scratch):
     watch, hist = _history_rows(spark)
     result = run_backfill(spark, watch, hist, f"{scratch}/store", f"{scratch}/t")
     out = {r.ticker: (r.ok, r.error_type, r.n_bars, r.last_refreshed) for r in result.outcomes.collect()}
-    assert out == {"AAPL": (True, None, 3, dt.date(2026, 4, 24)), "BADT": (False, "bad_row", None, None),
+    assert out == {"KLMN": (True, None, 3, dt.date(2025, 11, 14)), "BADT": (False, "bad_row", None, None),
                    "NONE": (False, "empty_history", None, None)}
-    with open(f"{scratch}/store/historical/AAPL.json", "rb") as f:
+    with open(f"{scratch}/store/historical/KLMN.json", "rb") as f:
         content = f.read()
     doc = json.loads(content)
-    assert doc["last_refreshed"] == "2026-04-24" and [b["date"] for b in doc["bars"]] == ["2026-04-22", "2026-04-23", "2026-04-24"]
+    assert doc["last_refreshed"] == "2025-11-14" and [b["date"] for b in doc["bars"]] == ["2025-11-12", "2025-11-13", "2025-11-14"]
     assert doc["bars"][1]["close"] == "41.44679946899414"
+    assert doc["bars"][1]["open"] == "0.0009999999776482583" and doc["bars"][1]["high"] == "12345678.0"
     parsed = payloads.parse_history_array(payloads.inspect_documents(
-        spark.createDataFrame([("historical/AAPL.json", content)], "blob_path string, content binary")))
+        spark.createDataFrame([("historical/KLMN.json", content)], "blob_path string, content binary")))
     normalized = history.history_normalize(hist, result.outcomes)
     assert sorted(parsed.select("bar_date", "open", "high", "low", "close", "volume").collect()) == sorted(
         normalized.select("bar_date", "open", "high", "low", "close", "volume").collect())
     series = payloads.series_assemble(payloads.inspect_documents(
-        spark.createDataFrame([("historical/AAPL.json", content)], "blob_path string, content binary"))).first()
-    assert [b.bar_date.day for b in series.bars] == [24, 23, 22]
-    assert normalized.where(F.col("bar_date") == dt.date(2026, 4, 23)).first().close == D("41.446799")
+        spark.createDataFrame([("historical/KLMN.json", content)], "blob_path string, content binary"))).first()
+    assert [b.bar_date.day for b in series.bars] == [14, 13, 12]
+    assert normalized.where(F.col("bar_date") == dt.date(2025, 11, 13)).first().close == D("41.446799")
+
+
+def test_tickers_with_dots_and_underscores_reach_bronze(spark, scratch):
+    names = ["AB", "CD.", "_EF", "A..B"]
+    _, hist = _history_rows(spark)
+    one = hist.where("ticker = 'KLMN'").drop("ticker")
+    hist = spark.createDataFrame([(n,) for n in names], "ticker string").crossJoin(one).select(*hist.columns)
+    watch = spark.createDataFrame([(n, "history") for n in names], "ticker string, provider string")
+    _, load = history_to_bronze(spark, watch, hist, f"{scratch}/store", f"{scratch}/t", dt.datetime(2026, 1, 1))
+    assert {r.ticker: r["count"] for r in load.bronze.groupBy("ticker").count().collect()} == dict.fromkeys(names, 3)
+    assert all(os.path.exists(f"{scratch}/store/historical/{n}.json") for n in names)

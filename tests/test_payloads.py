@@ -12,30 +12,29 @@ from tests.doc_model import inspect as model_inspect
 SCHEMA = "blob_path string, content binary"
 
 
-def daily(symbol="MSFT", last="2026-04-24", bars=None, extra=None):
+def daily(symbol="QRST", last="2025-11-14", bars=None, extra=None):
     bars = bars if bars is not None else {
-        "2026-04-24": ["412.50", "415.30", "410.10", "414.20", "18234500"],
-        "2026-04-23": ["408.00", "413.00", "407.50", "412.00", "20000000"],
+        "2025-11-14": ["7", "+7.25", ".875", "7.", "0"],  # every accepted spelling of a price
+        "2025-11-13": ["6.5", "7.5", "6.25", "6.75", "12"],
     }
     series = {d: dict(zip(["1. open", "2. high", "3. low", "4. close", "5. volume"], v)) for d, v in bars.items()}
-    doc = {"Meta Data": {"1. Information": "Daily Prices", "2. Symbol": symbol, "3. Last Refreshed": last,
+    doc = {"Meta Data": {"1. Information": "made up", "2. Symbol": symbol, "3. Last Refreshed": last,
                          "4. Output Size": "Compact", "5. Time Zone": "US/Eastern"},
            "Time Series (Daily)": series}
     doc.update(extra or {})
     return json.dumps(doc, indent=4).encode()
 
 
-def history(ticker="AAPL", last="2026-05-01", bars=None):
+def history(ticker="KLMN", last="2025-11-14", bars=None):
     bars = bars if bars is not None else [
-        {"date": "2026-05-01", "open": "278.8550", "high": "287.2200", "low": "278.3700",
-         "close": "280.1400", "volume": 77938859}]
+        {"date": "2025-11-14", "open": "3.5", "high": "4", "low": "3.25", "close": "3.999999", "volume": 12}]
     return json.dumps({"source": "yahoo_finance", "ticker": ticker, "period": "max",
                        "last_refreshed": last, "bars": bars}, indent=2).encode()
 
 
 CASES = {
-    "2026/04/24/MSFT.json": (daily(), None, 2),
-    "2026/05/01/AAPL.json": (history(), None, 1),
+    "2025/11/14/QRST.json": (daily(), None, 2),
+    "2025/11/14/KLMN.json": (history(), None, 1),
     "2026/01/01/BAD.json": (b"{not json", "invalid_json", 0),
     "2026/01/01/EMPTY.json": (b"", "invalid_json", 0),
     "2026/01/01/TRAIL.json": (daily() + b" {}", "invalid_json", 0),
@@ -50,6 +49,8 @@ CASES = {
     "2026/01/01/ELEVENCHARS.json": (daily(), "storage", 0),
     "2026/01/01/HUGE.json": (daily(bars={"2026-01-01": ["1", "1000000000000", "0.5", "1", "10"]}), "storage", 0),
     "2026/01/01/VOLT.json": (daily(bars={"2026-01-01": ["1", "2", "0.5", "1", "1.5"]}), "malformed", 0),
+    "2026/01/01/VOLD.json": (daily(bars={"2026-01-01": ["1", "2", "0.5", "1", 12]}), "malformed", 0),
+    "2026/01/01/LINE.json": (daily(bars={"2026-01-01": ["1\n", "2", "0.5", "1", "10"]}), "malformed", 0),
     "historical/VOLN.json": (history(bars=[{"date": "2026-01-01", "open": "1", "high": "2", "low": "0.5",
                                             "close": "1", "volume": 1.5}]), None, 1),
     "historical/EMPTYBARS.json": (history(bars=[]), None, 0),
@@ -58,7 +59,7 @@ CASES = {
         {"date": "2026-01-01", "open": "1", "high": "2", "low": "0.5", "close": "7", "volume": 1}]), None, 2),
     "2026/01/01/ROUND.json": (daily(bars={"2026-01-01": ["1.0000005", "2", "0.5", "1", "10"]}), None, 1),
     "2026/01/01/INFO.json": (daily(extra={"Information": "rate note"}), None, 2),
-    "2026/01/01/msft.json": (daily(symbol="MSFT"), None, 2),
+    "2026/01/01/qrst.json": (daily(symbol="QRST"), None, 2),
 }
 
 
@@ -84,12 +85,12 @@ def test_values_are_rounded_half_away_from_zero_and_coerced(inspected):
     bars = {(r.blob_path, r.bar_pos): r for r in payloads.accepted_bars(inspected).collect()}
     assert bars[("2026/01/01/ROUND.json", 0)].open == D("1.000001")
     assert bars[("historical/VOLN.json", 0)].volume == 1
-    assert bars[("2026/05/01/AAPL.json", 0)].close == D("280.140000")
+    assert bars[("2025/11/14/KLMN.json", 0)].close == D("3.999999")
 
 
 def test_symbol_from_payload_but_ticker_from_path(inspected):
-    rows = payloads.parse_daily_map(inspected).where("blob_path = '2026/01/01/msft.json'").collect()
-    assert {r.ticker for r in rows} == {"msft"} and {r.symbol for r in rows} == {"MSFT"}
+    rows = payloads.parse_daily_map(inspected).where("blob_path = '2026/01/01/qrst.json'").collect()
+    assert {r.ticker for r in rows} == {"qrst"} and {r.symbol for r in rows} == {"QRST"}
 
 
 def test_later_occurrence_wins_within_a_document(inspected):
@@ -100,8 +101,8 @@ def test_later_occurrence_wins_within_a_document(inspected):
 
 
 def test_series_newest_first(inspected):
-    row = payloads.series_assemble(inspected).where("blob_path = '2026/04/24/MSFT.json'").first()
-    assert [b.bar_date for b in row.bars] == [dt.date(2026, 4, 24), dt.date(2026, 4, 23)]
+    row = payloads.series_assemble(inspected).where("blob_path = '2025/11/14/QRST.json'").first()
+    assert [b.bar_date for b in row.bars] == [dt.date(2025, 11, 14), dt.date(2025, 11, 13)]
     empty = payloads.series_assemble(inspected).where("blob_path = 'historical/EMPTYBARS.json'").first()
     assert empty.bars == []
 
