@@ -8,7 +8,8 @@ symbols differ with a probability of about 2 in 100,000, and less often above it
 The join finds every pair of signatures within ``RADIUS``. Signatures are cut into 16 chunks
 of 4 symbols. If at most 31 symbols differ, some chunk has at most one error, so the pair
 agrees on that chunk with one symbol left out; each signature is filed under all of these
-64 keys. Pairs from shared keys are confirmed on the full shingle sets.
+64 keys. Pairs from shared keys are first judged on the ``SKETCH`` least shingle hashes of each
+document, which is the whole set of most, and then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ SYMBOLS = 64
 CHUNK = 4
 ROUNDS = 3
 RADIUS = 2 * (SYMBOLS // CHUNK) - 1
+SKETCH = 256
+# Standard errors by which the similarity of cut sketches may fall short of that of the sets.
+SLACK = 4.5
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 2**31, SYMBOLS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 2**32, SYMBOLS, dtype=np.uint32)
@@ -88,46 +92,82 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"node": key.view(np.int64), "doc_id": piece.column("doc_id").cast(pa.int64()).take(full), "shingles": lists})
 
 
+def _keys(chunk: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    """Key of each row of ``CHUNK`` symbols with one left out; ``slot`` tells the chunk and the symbol."""
+    places = np.arange(CHUNK, dtype=np.uint64)
+    kept = np.where(places == slot[:, None] % CHUNK, 0, chunk).astype(np.uint64)
+    return mix((kept << (places * np.uint64(16))).sum(axis=1, dtype=np.uint64) ^ mix(slot.astype(np.uint64) + np.uint64(1))).view(np.int64)
+
+
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The 64 keys of each signature: every chunk with each of its symbols left out in turn."""
     for batch in batches:
-        symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).astype(np.uint64)
-        chunks = symbols.reshape(-1, SYMBOLS // CHUNK, CHUNK)
-        node = batch.column("node")
-        for chunk in range(SYMBOLS // CHUNK):
-            for left_out in range(CHUNK):
-                a, b, c = (chunks[:, chunk, k] for k in range(CHUNK) if k != left_out)
-                key = (((a << np.uint64(16)) | b) << np.uint64(16)) | c
-                yield pa.record_batch({"key": mix(key + np.uint64((chunk * CHUNK + left_out) << 48)).view(np.int64), "node": node})
+        chunks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS // CHUNK, CHUNK)
+        for slot in range(SYMBOLS):
+            yield pa.record_batch({"key": _keys(chunks[:, slot // CHUNK], np.full(len(chunks), slot)), "node": batch.column("node")})
+
+
+def _first_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first key that each pair of signatures within the radius shares."""
+    wrong = (a != b).reshape(-1, SYMBOLS // CHUNK, CHUNK)
+    chunk = (wrong.sum(axis=2) <= 1).argmax(axis=1)
+    rows = np.arange(len(a))
+    return _keys(a.reshape(wrong.shape)[rows, chunk], chunk * CHUNK + wrong[rows, chunk].argmax(axis=1))
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets behind two sketches can be similar enough.
+
+    Up to the lower of the two last hashes, both sketches are complete. Sets that fit in their
+    sketches are compared whole, but for one shingle in case two hashes are equal by chance.
+    """
+    whole = np.iinfo(np.uint32).max - 1
+    end = np.minimum(np.minimum(a[:, -1], b[:, -1]), whole)[:, None]
+    hashes = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    both = ((hashes[:, 1:] == hashes[:, :-1]) & (hashes[:, 1:] <= end)).sum(axis=1)
+    either = (hashes <= end).sum(axis=1) - both
+    share = percent / 100
+    slack = np.where(end[:, 0] == whole, 1, SLACK * np.sqrt(either * share * (1 - share)))
+    return both + slack >= share * either
 
 
-def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes under one key, in different components, whose signatures lie within the radius.
+def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of nodes in different components whose signatures lie within the radius and whose sketches are alike.
 
-    Rows come sorted by key. A key's nodes are compared in blocks and only near pairs leave.
+    Rows come sorted by key. A key's nodes are compared in blocks, and a pair leaves only under
+    the first key that it shares.
     """
 
-    def compare(nodes: np.ndarray, roots: np.ndarray, signatures: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def compare(key: int, nodes: np.ndarray, roots: np.ndarray, signatures: np.ndarray, sketches: np.ndarray) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(nodes), 256):
             for j in range(i, len(nodes), 256):
-                errors = (signatures[i : i + 256, None] != signatures[None, j : j + 256]).sum(axis=2)
+                errors = (signatures[i : i + 256, None] != signatures[None, j : j + 256]).sum(axis=2, dtype=np.uint8)
                 a, b = np.nonzero((errors <= RADIUS) & (roots[i : i + 256, None] < roots[None, j : j + 256]))
-                if len(a):
-                    yield pa.record_batch({"a": nodes[i + a], "b": nodes[j + b]})
+                a, b = a + i, b + j
+                first = _first_keys(signatures[a], signatures[b]) == key
+                a, b = a[first], b[first]
+                for k in range(0, len(a), 4096):
+                    x, y = a[k : k + 4096], b[k : k + 4096]
+                    alike = _alike(sketches[x], sketches[y], percent)
+                    if alike.any():
+                        yield pa.record_batch({"a": nodes[x[alike]], "b": nodes[y[alike]]})
 
     held: list[np.ndarray] = []
     for batch in batches:
         signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-        own = [batch.column(x).to_numpy() for x in ("key", "node", "root")] + [signatures]
+        sketches = np.full((len(signatures), SKETCH), np.iinfo(np.uint32).max, np.uint32)
+        lists = batch.column("sketch")
+        sketches[np.arange(SKETCH) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy().view(np.uint32)
+        own = [batch.column(x).to_numpy() for x in ("key", "node", "root")] + [signatures, sketches]
         held = [np.concatenate(x) for x in zip(held, own)] if held else own
         if not len(held[0]):
             continue
         cuts = np.flatnonzero(np.append(True, held[0][1:] != held[0][:-1]))
         for a, b in zip(cuts, cuts[1:]):
-            yield from compare(*(x[a:b] for x in held[1:]))
+            yield from compare(held[0][a], *(x[a:b] for x in held[1:]))
         held = [x[cuts[-1] :] for x in held]
-    if held:
-        yield from compare(*held[1:])
+    if held and len(held[0]):
+        yield from compare(held[0][0], *held[1:])
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -181,10 +221,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     and link with nothing. Rows that repeat a doc_id are kept or dropped by that id together;
     a null doc_id never names a group unless all of its documents lack one.
 
-    Documents with equal sets form one node. In a few rounds each shared key names a leader, first
-    the node that shares keys with most others, and each node is compared with the leader it shares most keys with; this connects groups of
-    copies with as many pairs as nodes. Then all near signatures under keys whose nodes are
-    still apart are compared, so no link between two components is missed.
+    Documents with equal sets form one node. In a few rounds each shared key names a leader,
+    first the node that shares keys with most others, and each node is compared with the leader
+    it shares most keys with; this connects groups of copies with as many pairs as nodes. Then
+    all near signatures under keys whose nodes are still apart are compared, so no link between
+    two components is missed.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, n_shingles long, node long, signature binary"), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
@@ -214,9 +255,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         links = found if links is None else links.union(found)
         roots = components(links)
 
-    rest = _apart(shared, roots).join(nodes.select("node", "signature"), "node")
+    # The hashes of a set are in ascending order.
+    sketches = nodes.select("node", "signature").join(sets.select("node", F.slice("shingles", 1, SKETCH).alias("sketch")), "node")
+    rest = _apart(shared, roots).join(sketches, "node")
     rest = rest.repartition(blocks.partitions(rest), "key").sortWithinPartitions("key", "root")
-    across = rest.mapInArrow(_near_pairs, "a long, b long").distinct()
+    across = rest.mapInArrow(lambda batches: _near_pairs(batches, percent), "a long, b long").distinct()
     roots = components(links.union(_confirmed(across, sets, percent)))
 
     group = nodes.select("node", "doc_id").join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
