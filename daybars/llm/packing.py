@@ -7,7 +7,9 @@ histogram, and the pieces are then dealt to their places by their rank among equ
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,31 +21,51 @@ from daybars.llm.storage import stored
 from daybars.llm.words import Words, pieces
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_tokenizers: dict[int, tuple] = {}
+# Words whose ids a worker remembers, and words that are tokenised at a time.
+REMEMBERED, AT_A_TIME = 1_000_000, 5_000
+_remembered: dict[int, tuple] = {}
 
 
-def _word_ids(tokenizer_json: str, texts: list[str], hashes: np.ndarray) -> list[np.ndarray]:
-    """Ids of single words, remembered by hash within a worker up to a fixed number of words."""
+def _word_ids(tokenizer_json: str, words: Words, place: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the ids of each distinct word begin, how many they are, and the array that holds them.
+
+    ``place`` says which word has each of the ascending ``hashes``. A worker keeps the ids of the
+    words that it has met in flat arrays, up to a fixed number of words.
+    """
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     key = hash(tokenizer_json)
-    if key not in _tokenizers:
-        _tokenizers[key] = (Tokenizer.from_str(tokenizer_json), {})
-    tokenizer, known = _tokenizers[key]
-    if len(known) > 500_000:
-        known.clear()
-    hashes = hashes.tolist()
-    new = [i for i, h in enumerate(hashes) if h not in known]
-    for i, found in zip(new, tokenizer.encode_batch([texts[i] for i in new], add_special_tokens=False)):
-        known[hashes[i]] = np.array(found.ids, np.uint32)
-    return [known[h] for h in hashes]
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    tokenizer, *kept = _remembered.get(key) or (Tokenizer.from_str(tokenizer_json), *nothing)
+    if len(kept[0]) > REMEMBERED:
+        kept = nothing
+    known, first, sizes, ids = kept
+    new = np.flatnonzero(~np.isin(hashes, known, assume_unique=True))
+    if len(new):
+        raw, found, counts = words.data.tobytes(), [ids], []
+        spans = list(zip(words.starts[place[new]].tolist(), words.ends[place[new]].tolist()))
+        for k in range(0, len(spans), AT_A_TIME):
+            texts = [raw[a:b].decode() for a, b in spans[k : k + AT_A_TIME]]
+            own = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            counts += map(len, own)
+            found.append(np.fromiter(chain.from_iterable(own), np.uint32))
+        counts = np.array(counts, np.int64)
+        first = np.append(first, len(ids) + np.cumsum(counts) - counts)
+        known, sizes, ids = np.append(known, hashes[new]), np.append(sizes, counts), np.concatenate(found)
+        order = np.argsort(known)
+        known, first, sizes = known[order], first[order], sizes[order]
+    _remembered[key] = tokenizer, known, first, sizes, ids
+    at = np.searchsorted(known, hashes)
+    return first[at], sizes[at], ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise each text, append ``end_id`` and cut what is longer than ``capacity``.
 
     The tokenizer must treat white space as a boundary that yields no ids, so that a text's
-    ids are its words' ids end to end; then each distinct word is tokenised once per batch.
+    ids are its words' ids end to end; then a worker tokenises each distinct word once.
 
     Returns doc_id, piece (from 0), start (ids before it), length and ``ids`` (little-endian
     unsigned 32-bit numbers). Null and empty texts give one piece that holds ``end_id`` alone.
@@ -56,12 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             for part in pieces(batch):
                 words = Words(part.column("text"))
                 distinct, place, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-                raw = words.data.tobytes()
-                texts = [raw[a:b].decode() for a, b in zip(words.starts[place].tolist(), words.ends[place].tolist())]
-                by_word = _word_ids(tokenizer_json, texts, distinct)
-                sizes = np.array([len(x) for x in by_word], np.int64)
-                flat = np.concatenate([*by_word, np.zeros(0, np.uint32)])
-                first = np.cumsum(sizes) - sizes
+                first, sizes, flat = _word_ids(tokenizer_json, words, place, distinct)
                 n = sizes[which]
                 ends = np.cumsum(n)
                 ids = flat[np.repeat(first[which] - (ends - n), n) + np.arange(n.sum())]
