@@ -4,8 +4,10 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from daybars.llm import near_duplicates
 from daybars.llm.lines import keep_lines, line_keep_bitmaps
 from daybars.llm.near_duplicates import near_duplicate_groups
 from daybars.llm.passages import remove_repeated_passages
@@ -103,3 +105,18 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert remove_repeated_passages(empty).count() == 0
     assert keep_lines(empty, line_keep_bitmaps(empty)).count() == 0
     assert near_duplicate_groups(empty).count() == 0
+
+
+@pytest.mark.parametrize("size", [20, 250, 2000])
+def test_sketches_keep_similar_sets_and_reject_others(size):
+    rng = np.random.default_rng(size)
+
+    def sketch(hashes):
+        least = np.sort(hashes)[: near_duplicates.SKETCH]
+        return np.append(least, np.full(near_duplicates.SKETCH - len(least), 2**32 - 1)).astype(np.uint32)[None]
+
+    for _ in range(50):
+        hashes = rng.choice(2**31, 2 * size, replace=False)
+        shift = size // 7  # similarity of at least 0.75
+        assert near_duplicates._alike(sketch(hashes[:size]), sketch(hashes[shift : size + shift]), 75)[0]
+        assert not near_duplicates._alike(sketch(hashes[:size]), sketch(hashes[size // 2 : size + size // 2]), 75)[0]
