@@ -1,9 +1,9 @@
 """Benchmark items that leaked into documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, units after a number, and capitalised words inside a
-sentence become typed placeholders. Windows of template words are hashed and joined. A
-re-parameterised question then matches like a verbatim one, and its slots tell it from chance:
-each value of the item must stand for one value of the document throughout.
+Texts are reduced to templates: numbers, units after a number, and capitalised words become typed
+placeholders. Windows of words are hashed and joined, once as a template and once word for word
+without regard to case. A re-parameterised question then matches like a verbatim one, and its slots
+tell it from chance: each value of the item must stand for one value of the document throughout.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ WINDOW = 10
 # Share of an item's windows that a document must hold, and of slots that must be consistent.
 MIN_SHARE = 0.4
 MIN_CONSISTENT = 0.8
-# Windows with fewer literal words say too little about their origin.
+# Windows with fewer literal words say too little about their origin and match word for word only.
 MIN_LITERALS = 5
 BROADCAST_ROWS = 2_000_000
 # Units of measure and currency that count as one when they follow a number.
@@ -31,7 +31,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 def _template(text: Column) -> Column:
     """The text with placeholders; every word stays one word."""
     text = F.regexp_replace(text, rf"(?i)(?<=[0-9]\x20?)(?<![\p{{L}}])(?:{UNITS})(?![\p{{L}}\p{{N}}])", "<unit>")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;:]\x20)\p{Lu}[\p{L}'-]*+", "<name>")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]*+", "<name>")
     return F.lower(F.regexp_replace(text, r"[0-9]++(?:[.,][0-9]++)*+", "<num>"))
 
 
@@ -40,15 +40,15 @@ def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " "))
 
 
-def _windows(text: Column) -> Column:
-    """Start (from 1) and hash of every window of template words."""
-    hashes = F.transform(F.split(_template(_plain(text)), " "), lambda w: F.xxhash64(w))
+def _windows(plain: Column) -> Column:
+    """Start (from 1) of every window of words, and its hashes as a template and word for word."""
+    template, exact = (F.transform(F.split(x, " "), lambda w: F.xxhash64(w)) for x in (_template(plain), F.lower(plain)))
 
-    def each(h: Column) -> Column:
-        starts = F.when(F.size(h) >= WINDOW, F.sequence(F.lit(1), F.size(h) - WINDOW + 1))
-        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(h, i, WINDOW)).alias("hash")))
+    def each(x: Column) -> Column:
+        starts = F.when(F.size(x["exact"]) >= WINDOW, F.sequence(F.lit(1), F.size(x["exact"]) - WINDOW + 1))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), *(F.xxhash64(F.slice(x[kind], i, WINDOW)).alias(kind) for kind in ("template", "exact"))))
 
-    return F.flatten(F.transform(F.array(hashes), each))
+    return F.flatten(F.transform(F.array(F.struct(template.alias("template"), exact.alias("exact"))), each))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -59,31 +59,40 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns
     are ignored. Texts under ten words, null and empty ones match nothing. Exact repeats of a
-    document are reported once, rows that only share a doc_id are judged apart.
+    document are reported once, rows that only share a doc_id or an item_id are judged apart.
     """
-    items = benchmark.select("item_id", "text").distinct().withColumn("plain", _plain(F.col("text")))
-    items = items.select("item_id", F.split("plain", " ").alias("words"), F.split(_template(F.col("plain")), " ").alias("template"), F.inline(_windows(F.col("text"))))
-    items = items.select("item_id", "hash", F.slice("words", F.col("start"), WINDOW).alias("item_values"), F.slice("template", F.col("start"), WINDOW).alias("kinds"))
-    items = items.where(F.size(F.filter("kinds", lambda w: ~w.rlike(SLOT))) >= MIN_LITERALS)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("size"))
+    items = benchmark.select("item_id", "text").distinct().select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _plain(F.col("text")).alias("plain"))
+    items = items.select("item_id", "item_key", F.split("plain", " ").alias("words"), F.split(_template(F.col("plain")), " ").alias("kinds"), F.inline(_windows(F.col("plain"))))
+    items = items.withColumns({x: F.slice(x, F.col("start"), WINDOW) for x in ("words", "kinds")})
+    items = items.withColumn("telling", F.size(F.filter("kinds", lambda w: ~w.rlike(SLOT))) >= MIN_LITERALS)
+    sizes = items.groupBy("item_key", "item_id").agg(F.count("*").alias("size"), F.count_if("telling").alias("n_telling"))
+    hashes = F.when(F.col("telling"), F.array_distinct(F.array("template", "exact"))).otherwise(F.array("exact"))
+    items = items.select("item_key", "start", "telling", F.struct("kinds", F.col("words").alias("item_values")).alias("window"), F.explode(hashes).alias("hash"))
+    items = items.groupBy("item_key", "hash").agg(F.min_by("window", "start").alias("window"), F.collect_list(F.struct("start", "telling")).alias("places"))
     if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
 
-    pairs = ["row_key", "doc_id", "item_id"]
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    found = docs.select("row_key", F.inline(_windows(F.col("text")))).join(items, "hash").dropDuplicates(["row_key", "item_id", "hash"])
+    windows = docs.select("row_key", _plain(F.col("text")).alias("plain")).select("row_key", F.inline(_windows(F.col("plain"))))
+    hashes = F.when(F.col("template") == F.col("exact"), F.array("exact")).otherwise(F.array("template", "exact"))
+    found = windows.select("row_key", "start", F.explode(hashes).alias("hash")).join(items, "hash").dropDuplicates(["row_key", "item_key", "hash"])
     # An item has few windows, so one document's hits for one item are few too.
-    found = found.groupBy("row_key", "item_id").agg(F.count("*").alias("n"), F.collect_list(F.struct("start", "kinds", "item_values")).alias("hits"))
+    hits = F.collect_set(F.struct("start", "window.kinds", "window.item_values")).alias("hits")
+    found = found.groupBy("row_key", "item_key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), hits)
+    # Another version of an item can only match where its windows have enough literal words.
+    telling = F.size(F.filter("places", lambda x: x["telling"]))
+    share = F.greatest(F.size("places") / F.col("size"), F.when(F.col("n_telling") > 0, telling / F.col("n_telling")))
+    found = found.join(sizes, "item_key").withColumn("share", share).where(F.col("share") >= MIN_SHARE)
 
     def slots(words: Column) -> Column:
         zipped = F.transform("hits", lambda x: F.arrays_zip(x["kinds"].alias("kinds"), x["item_values"].alias("item_values"), F.slice(words, x["start"], WINDOW).alias("doc_values")))
         return F.filter(F.flatten(zipped), lambda x: x["kinds"].rlike(SLOT))
 
-    slot = F.flatten(F.transform(F.array(F.split(_plain(F.col("text")), " ")), slots))
-    matched = found.join(docs, "row_key").select(*pairs, "n", slot.alias("slots")).dropDuplicates(["row_key", "item_id"])
-    values = matched.select(*pairs, "n", F.explode_outer("slots").alias("slot")).groupBy(*pairs, "n", "slot.kinds", "slot.item_values", "slot.doc_values")
-    values = values.agg(F.count("slot").alias("times")).groupBy(*pairs, "n", "kinds", "item_values").agg(F.max("times").alias("most"), F.sum("times").alias("all"))
-    judged = values.groupBy(*pairs, "n").agg(F.sum("most").alias("most"), F.sum("all").alias("n_slots"))
+    pairs = ["row_key", "doc_id", "item_key", "item_id", "share"]
+    slot = F.flatten(F.transform(F.array(F.split(F.lower(_plain(F.col("text"))), " ")), slots))
+    matched = found.join(docs, "row_key").select(*pairs, slot.alias("slots")).dropDuplicates(["row_key", "item_key"])
+    values = matched.select(*pairs, F.explode_outer("slots").alias("slot")).groupBy(*pairs, "slot.kinds", "slot.item_values", "slot.doc_values")
+    values = values.agg(F.count("slot").alias("times")).groupBy(*pairs, "kinds", "item_values").agg(F.max("times").alias("most"), F.sum("times").alias("all"))
+    judged = values.groupBy(*pairs).agg(F.sum("most").alias("most"), F.sum("all").alias("n_slots"))
     consistent = F.when(F.col("n_slots") > 0, F.col("most") / F.col("n_slots")).otherwise(1.0)
-    judged = judged.join(sizes, "item_id").select("doc_id", "item_id", (F.col("n") / F.col("size")).alias("share"), "n_slots", consistent.alias("consistent"))
-    return judged.where((F.col("share") >= MIN_SHARE) & (F.col("consistent") >= MIN_CONSISTENT))
+    return judged.select("doc_id", "item_id", "share", "n_slots", consistent.alias("consistent")).where(F.col("consistent") >= MIN_CONSISTENT)

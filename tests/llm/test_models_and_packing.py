@@ -128,6 +128,16 @@ def test_reparameterised_questions_leak(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)]
 
 
+def test_names_that_open_sentences_are_slots(spark):
+    # Invented questions; the third text is the first in other letter case.
+    question = "{0} has {1} red apples in her basket. {0} gives {2} of them to {3}. How many apples does {0} have left?"
+    item = question.format("Maria", 5, 2, "Tom")
+    texts = [item, question.format("Anna", 7, 3, "Paul"), item.upper(), item.lower(), "Anna has many red apples in her basket. How many does Paul have left?"]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.share for r in leaked_items(spark.createDataFrame(list(enumerate(texts)), DOCS), items).collect()}
+    assert found == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
