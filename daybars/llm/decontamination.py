@@ -4,6 +4,9 @@ Texts are reduced to templates: numbers, units after a number, and capitalised w
 placeholders. Windows of words are hashed and joined, once as a template and once word for word
 without regard to case. A re-parameterised question then matches like a verbatim one, and its slots
 tell it from chance: each value of the item must stand for one value of the document throughout.
+
+Windows have ten words. An item that is shorter, or has too few literal words in each of its
+windows, is also looked for as one window of its own length.
 """
 
 from __future__ import annotations
@@ -12,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
-# Share of an item's windows that a document must hold, and of slots that must be consistent.
+# Share of an item's windows that a document must hold, or else how many in a row: a passage of 29 words.
 MIN_SHARE = 0.4
+MIN_RUN = 20
+# Share of slots that must be consistent.
 MIN_CONSISTENT = 0.8
 # Windows with fewer literal words say too little about their origin and match word for word only.
 MIN_LITERALS = 5
@@ -40,15 +45,25 @@ def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " "))
 
 
-def _windows(plain: Column) -> Column:
-    """Start (from 1) of every window of words, and its hashes as a template and word for word."""
+def _windows(plain: Column, lengths: Column) -> Column:
+    """Start (from 1) and length of every window of words, and its hashes as a template and word for word."""
     template, exact = (F.transform(F.split(x, " "), lambda w: F.xxhash64(w)) for x in (_template(plain), F.lower(plain)))
 
-    def each(x: Column) -> Column:
-        starts = F.when(F.size(x["exact"]) >= WINDOW, F.sequence(F.lit(1), F.size(x["exact"]) - WINDOW + 1))
-        return F.transform(starts, lambda i: F.struct(i.alias("start"), *(F.xxhash64(F.slice(x[kind], i, WINDOW)).alias(kind) for kind in ("template", "exact"))))
+    def each(x: Column, n: Column) -> Column:
+        starts = F.when(F.size(x["exact"]) >= n, F.sequence(F.lit(1), F.size(x["exact"]) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), n.alias("length"), *(F.xxhash64(F.slice(x[kind], i, n)).alias(kind) for kind in ("template", "exact"))))
+
+    both = F.array(F.struct(template.alias("template"), exact.alias("exact")))
+    return F.flatten(F.flatten(F.transform(both, lambda x: F.transform(lengths, lambda n: each(x, n)))))
+
+
+def _literals(kinds: Column) -> Column:
+    return F.size(F.filter(kinds, lambda w: ~w.rlike(SLOT)))
+
 
-    return F.flatten(F.transform(F.array(F.struct(template.alias("template"), exact.alias("exact"))), each))
+def _has_run(starts: Column) -> Column:
+    """Whether ``MIN_RUN`` of the starts follow each other without a gap."""
+    return F.exists(F.transform(F.array(F.array_sort(starts)), lambda x: F.exists(F.transform(x, lambda start, k: F.get(x, k + MIN_RUN - 1) - start), lambda d: d == MIN_RUN - 1)), lambda found: found)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -58,22 +73,30 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of slots whose item value keeps its most frequent document value (1 without slots).
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns
-    are ignored. Texts under ten words, null and empty ones match nothing. Exact repeats of a
-    document are reported once, rows that only share a doc_id or an item_id are judged apart.
+    are ignored. Null and empty texts match nothing; an item of a few words matches wherever they
+    stand in this order. A passage of a long item counts from 29 words on, whatever its share.
+    Exact repeats of a document are reported once, rows that only share a doc_id or an item_id are
+    judged apart.
     """
     items = benchmark.select("item_id", "text").distinct().select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _plain(F.col("text")).alias("plain"))
-    items = items.select("item_id", "item_key", F.split("plain", " ").alias("words"), F.split(_template(F.col("plain")), " ").alias("kinds"), F.inline(_windows(F.col("plain"))))
-    items = items.withColumns({x: F.slice(x, F.col("start"), WINDOW) for x in ("words", "kinds")})
-    items = items.withColumn("telling", F.size(F.filter("kinds", lambda w: ~w.rlike(SLOT))) >= MIN_LITERALS)
+    items = items.where("plain != ''").withColumns({"words": F.split("plain", " "), "kinds": F.split(_template(F.col("plain")), " ")})
+    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.size("kinds") - WINDOW + 1, F.lit(1))), lambda i: F.slice("kinds", i, WINDOW))
+    whole = (F.size("kinds") < WINDOW) | ((_literals(F.col("kinds")) >= MIN_LITERALS) & ~F.exists(pieces, lambda x: _literals(x) >= MIN_LITERALS))
+    own = F.when(whole, F.array(F.lit(WINDOW), F.size("kinds"))).otherwise(F.array(F.lit(WINDOW)))
+    items = items.withColumn("lengths", F.array_distinct(own))
+    lengths = sorted(x[0] for x in items.select(F.explode("lengths")).distinct().collect())
+    items = items.select("item_id", "item_key", "words", "kinds", F.inline(_windows(F.col("plain"), F.col("lengths"))))
+    items = items.withColumns({x: F.slice(x, F.col("start"), F.col("length")) for x in ("words", "kinds")})
+    items = items.withColumn("telling", _literals(F.col("kinds")) >= MIN_LITERALS)
     sizes = items.groupBy("item_key", "item_id").agg(F.count("*").alias("size"), F.count_if("telling").alias("n_telling"))
     hashes = F.when(F.col("telling"), F.array_distinct(F.array("template", "exact"))).otherwise(F.array("exact"))
-    items = items.select("item_key", "start", "telling", F.struct("kinds", F.col("words").alias("item_values")).alias("window"), F.explode(hashes).alias("hash"))
-    items = items.groupBy("item_key", "hash").agg(F.min_by("window", "start").alias("window"), F.collect_list(F.struct("start", "telling")).alias("places"))
+    items = items.select("item_key", "start", "length", "telling", F.struct("kinds", F.col("words").alias("item_values")).alias("window"), F.explode(hashes).alias("hash"))
+    items = items.groupBy("item_key", "hash").agg(F.min_by("window", "start").alias("window"), F.collect_list(F.struct("start", "length", "telling")).alias("places"))
     if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         items = F.broadcast(items)
 
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    windows = docs.select("row_key", _plain(F.col("text")).alias("plain")).select("row_key", F.inline(_windows(F.col("plain"))))
+    windows = docs.select("row_key", _plain(F.col("text")).alias("plain")).select("row_key", F.inline(_windows(F.col("plain"), F.array(*(F.lit(n) for n in lengths)))))
     hashes = F.when(F.col("template") == F.col("exact"), F.array("exact")).otherwise(F.array("template", "exact"))
     found = windows.select("row_key", "start", F.explode(hashes).alias("hash")).join(items, "hash").dropDuplicates(["row_key", "item_key", "hash"])
     # An item has few windows, so one document's hits for one item are few too.
@@ -82,10 +105,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Another version of an item can only match where its windows have enough literal words.
     telling = F.size(F.filter("places", lambda x: x["telling"]))
     share = F.greatest(F.size("places") / F.col("size"), F.when(F.col("n_telling") > 0, telling / F.col("n_telling")))
-    found = found.join(sizes, "item_key").withColumn("share", share).where(F.col("share") >= MIN_SHARE)
+    in_a_row = _has_run(F.transform(F.filter("places", lambda x: x["length"] == WINDOW), lambda x: x["start"]))
+    found = found.join(sizes, "item_key").withColumn("share", share).where((F.col("share") >= MIN_SHARE) | in_a_row)
 
     def slots(words: Column) -> Column:
-        zipped = F.transform("hits", lambda x: F.arrays_zip(x["kinds"].alias("kinds"), x["item_values"].alias("item_values"), F.slice(words, x["start"], WINDOW).alias("doc_values")))
+        zipped = F.transform("hits", lambda x: F.arrays_zip(x["kinds"].alias("kinds"), x["item_values"].alias("item_values"), F.slice(words, x["start"], F.size(x["kinds"])).alias("doc_values")))
         return F.filter(F.flatten(zipped), lambda x: x["kinds"].rlike(SLOT))
 
     pairs = ["row_key", "doc_id", "item_key", "item_id", "share"]

@@ -138,6 +138,24 @@ def test_names_that_open_sentences_are_slots(spark):
     assert found == {0: 1, 1: 1, 2: 1, 3: 1}
 
 
+def test_short_slot_rich_and_long_items_leak(spark):
+    rng = random.Random(6)
+    long = [f"w{k}x" for k in rng.sample(range(10**5, 10**6), 300)]
+    sums = "12 30 42 = 84 , 7 8 15 = 30 , 42 15 57"
+    dealt = "Ann 3 Bob 4 Cid 5 and Dan 6 Eve 7 Flo 8 share Gus 9 Hal 2 Ida 1 equally Jon 5 Kim 6 Lee 7 among Max 8 friends"
+    items = [(1, "Who wrote this play?"), (2, sums), (3, dealt), (4, " ".join(long)), (5, " ")]
+    texts = [
+        "Now: who wrote this play? Nobody knows",
+        f"so {sums} holds",
+        "so 13 30 43 = 86 , 9 8 17 = 34 , 43 17 60 holds",
+        "x " + dealt.replace("Ann", "Zoe").replace("3", "11").replace("Max", "Tim"),
+        "before " + " ".join(long[120:220]) + " after",
+        " ".join(long[k] for k in range(0, 300, 2)),
+    ]
+    found = leaked_items(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 2), (3, 3), (4, 4)]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
