@@ -7,8 +7,9 @@ the (word, t) with the least ln c - r (t - b) - r. Two texts keep the same pair
 probability equal to their generalised Jaccard similarity, the sum of the smaller weights over
 the sum of the larger ones.
 
-Everything is a DataFrame expression. The gamma variables come from a table of quantiles,
-because two logarithms for each word and sample would take most of the time.
+Everything is a DataFrame expression. The gamma variables come from tables of quantiles, because
+two logarithms for each word and sample would take most of the time. The least value of a long text
+comes from a small c or a large r, so the tables get finer towards these tails.
 """
 
 from __future__ import annotations
@@ -19,16 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-GROUP = 8
+GROUP = 2
+# A table has steps of LEVELS quantiles each; a step covers the lowest 32nd of the one before.
 LEVELS = 512
+STEPS = 4
+BITS = 28
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _gamma_quantiles() -> list[float]:
-    """Midpoint quantiles of the gamma(2, 1) distribution, whose tail is (1 + x) exp(-x)."""
+def _gamma_quantiles(upper: bool) -> list[float]:
+    """Midpoint quantiles of the gamma(2, 1) distribution, counted from its upper or lower end.
+
+    The upper tail is (1 + x) exp(-x).
+    """
     found = []
-    for k in range(LEVELS):
-        tail, low, high = 1 - (k + 0.5) / LEVELS, 0.0, 40.0
+    for k in range(STEPS * LEVELS):
+        share, low, high = (k % LEVELS + 0.5) / LEVELS / 32 ** (k // LEVELS), 0.0, 40.0
+        tail = share if upper else 1 - share
         for _ in range(50):
             x = (low + high) / 2
             low, high = (x, high) if (1 + x) * math.exp(-x) > tail else (low, x)
@@ -37,7 +45,7 @@ def _gamma_quantiles() -> list[float]:
 
 
 def _table(values: list[float]) -> Column:
-    return F.split(F.lit(",".join(f"{x:.4g}" for x in values)), ",").cast("array<float>")
+    return F.split(F.lit(",".join(f"{x:.6g}" for x in values)), ",").cast("array<float>")
 
 
 def weighted_terms(text: Column) -> Column:
@@ -67,15 +75,23 @@ def weighted_terms(text: Column) -> Column:
     return F.get(runs, F.lit(0))
 
 
+def _quantile(table: Column, bits: Column) -> Column:
+    """The quantile for a uniform number of ``BITS`` bits."""
+    u = bits.bitwiseAND(F.lit(2**BITS - 1)).cast("int")
+    at = [F.shiftright(u, BITS - 9 - 5 * k) + LEVELS * k for k in range(STEPS)]
+    place = F.when(u >= 2 ** (BITS - 5), at[0]).when(u >= 2 ** (BITS - 10), at[1]).when(u >= 2 ** (BITS - 15), at[2]).otherwise(at[3])
+    return F.get(table, place)
+
+
 def _sample(number: Column, r_table: Column, c_table: Column) -> Column:
     """The least value over a text's terms, with the kept pair's hash in the lower half."""
     h = F.xxhash64("term", number)
-    r = F.get(r_table, h.bitwiseAND(F.lit(LEVELS - 1)).cast("int"))
-    ln_c = F.get(c_table, F.shiftright(h, 9).bitwiseAND(F.lit(LEVELS - 1)).cast("int"))
-    b = F.shiftright(h, 18).bitwiseAND(F.lit(2**24 - 1)) * F.lit(2.0**-24)
+    more = F.xxhash64(h)
+    r, ln_c = _quantile(r_table, h), _quantile(c_table, more)
+    b = F.shiftright(h, BITS).bitwiseAND(F.lit(2**24 - 1)) * F.lit(2.0**-24)
     t = F.floor(F.col("ln_weight") / r + b)
     value = ((ln_c - r * (t - b) - r + F.lit(256.0)) * F.lit(2.0**21)).cast("long")
-    kept = F.shiftrightunsigned(h, 32).bitwiseXOR((t * F.lit(40503)).bitwiseAND(F.lit(2**32 - 1)))
+    kept = F.shiftrightunsigned(more, 32).bitwiseXOR((t * F.lit(40503)).bitwiseAND(F.lit(2**32 - 1)))
     return F.min(F.shiftleft(value, 32).bitwiseOR(kept))
 
 
@@ -85,8 +101,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     ``keys`` must tell rows apart; rows with equal keys are taken as one longer text. Where
     ``texts`` is already partitioned by some of the keys, nothing is shuffled.
     """
-    gamma = _gamma_quantiles()
-    r_table, c_table = _table(gamma), _table([math.log(x) for x in gamma])
+    r_table, c_table = _table(_gamma_quantiles(upper=True)), _table([math.log(x) for x in _gamma_quantiles(upper=False)])
     terms = texts.select(*keys, F.inline(weighted_terms(F.col(text)))).withColumn("ln_weight", F.ln("weight"))
     # A few samples at a time keep the generated aggregation small enough to be compiled well.
     terms = terms.withColumn("part", F.explode(F.array(*(F.lit(k) for k in range(SAMPLES // GROUP)))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybars.llm.decontamination import leaked_items
 from daybars.llm.edited_texts import fingerprint_edits
+from daybars.llm.fingerprints import fingerprints, likeness
 from daybars.llm.language_model import score_texts
 from daybars.llm.packing import pack, plan, token_pieces
 from daybars.llm.personal_data import find_personal_data, span_digests
@@ -98,6 +99,15 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_of_long_texts(spark):
+    # Every word once against every word twice: a similarity of one half.
+    once = [" ".join(f"n{i}x{k}" for k in range(20_000)) for i in range(16)]
+    texts = spark.createDataFrame([(i, a, f"{a} {a}") for i, a in enumerate(once)], "id int, a string, b string").repartition(8)
+    a, b = (fingerprints(texts, ["id"], x).withColumnRenamed("fingerprint", x) for x in "ab")
+    alike = [x[0] for x in a.join(b, "id").select(likeness("a", "b")).collect()]
+    assert abs(np.mean(alike) - 0.5) < 0.06  # three standard errors of 1,024 samples are 0.047
+
+
 def test_personal_data_and_unseen_identifiers(spark):
     # Invented addresses and numbers; the badge number has no fixed pattern of its own.
     known = [f"write to mail: u{k}@mail.example.com now" for k in range(12)]
