@@ -17,12 +17,10 @@ from daybars.llm.quality import score
 from daybars.session import fresh_dir
 from daybars.sources.tables import read_table
 
-MIN_QUALITY = 0.5
-
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier finds more likely bad than good."""
-    return score(docs, queries.quality_weights(spark, data_dir)).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    """Drop documents that the quality classifier rejects."""
+    return score(docs, queries.quality_weights(spark, data_dir)).where(F.col("score") >= queries.KEPT_SCORE).select(*docs.columns)
 
 
 def frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

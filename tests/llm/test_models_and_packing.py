@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daybars.llm.decontamination import leaked_items
 from daybars.llm.edited_texts import fingerprint_edits
 from daybars.llm.fingerprints import fingerprints, likeness
@@ -179,6 +180,13 @@ def test_quality_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in score(spark.createDataFrame([(None,), ("",)], "text string"), weights).collect())
 
 
+def test_pipeline_keeps_what_the_classifier_keeps(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.queries, "quality_weights", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score", lambda docs, _: docs.withColumn("score", F.col("text").cast("double")))
+    docs = spark.createDataFrame([(1, "0.4"), (2, "0.6"), (3, "0.7"), (4, "0.9")], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.quality(spark, docs, "").collect()] == [3, 4]
+
+
 def test_transcripts(spark):
     # An invented chat in which the second question has no marker.
     lines = ["Human: how far is it?", "I mean by train.", "AI: about an hour.", "and by car?", "AI: two."]
