@@ -56,6 +56,19 @@ def _counted(text: str) -> tuple[np.ndarray, np.ndarray]:
     return index.astype(np.int32), np.bincount(which, shares).astype(np.float32)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> DataFrame:
+    """At most ``max_rows`` rows (text, label): the labelled texts with the least hash.
+
+    ``labels`` has doc_id and label. The choice is made on hashes, so that only the chosen texts
+    leave their place. Null texts count as empty; of texts that repeat with the same label one is
+    taken. Documents without a label are ignored.
+    """
+    hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    chosen = hashed.select("doc_id", "text_key").join(labels.where("label is not null").select("doc_id", "label"), "doc_id")
+    chosen = chosen.select("text_key", "label").distinct().orderBy("text_key", "label").limit(max_rows)
+    return hashed.select("text", "text_key").join(F.broadcast(chosen), "text_key").groupBy("text_key", "label").agg(F.first("text").alias("text")).select("text", "label")
+
+
 def train(labelled: DataFrame, max_rows: int = 3000, epochs: int = 4, rate: float = 0.5) -> np.ndarray:
     """Learn from ``labelled`` (text, label 0 or 1): one weight per table row.
 

@@ -12,15 +12,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybars.llm.byte_bpe import decode, encode
 from daybars.llm.decontamination import leaked_items
 from daybars.llm.edited_texts import fingerprint_edits
+from daybars.llm.fill_in_middle import fill_in_middle, restored
 from daybars.llm.language_model import score_texts
 from daybars.llm.lines import keep_lines, line_keep_bitmaps
 from daybars.llm.near_duplicates import near_duplicate_groups
 from daybars.llm.packing import pack, token_pieces
 from daybars.llm.passages import remove_repeated_passages
 from daybars.llm.personal_data import find_personal_data, span_digests
-from daybars.llm.quality import score, train
+from daybars.llm.quality import labelled_sample, score, train
 from daybars.sources.tables import read_table
 
 CAPACITY = 2048
@@ -35,6 +37,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def rank_file() -> str:
+    """The byte-level vocabulary for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in as few 2048-token sequences as possible."""
     return packed(read_table(spark, data_dir, "documents"))
@@ -90,7 +97,7 @@ def quality_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
     """The quality classifier, learned from the labelled documents that aren't held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out("doc_id", QUALITY_FOLDS))
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    return train(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    return train(labelled_sample(read_table(spark, data_dir, "documents"), labels))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +112,34 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _held_out("doc_id", MODEL_FOLDS)
     scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Number of runs and the longest one of each text, with digests of all runs and of what is left."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_for_filling_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of each document after the fill-in-the-middle transformation, and its way back."""
+    moved = fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-level tokens, and a digest of the text they decode to."""
+    decoded = decode(encode(read_table(spark, data_dir, "documents"), rank_file()), rank_file())
+    n_tokens = F.floor(F.octet_length("ids") / 4).alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
