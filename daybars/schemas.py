@@ -74,3 +74,48 @@ FEATURES = [
 ]
 
 GOLD_COLUMNS = ["ticker", "bar_date", "close", "volume"] + FEATURES
+
+GOLD = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("bar_date", T.DateType()),
+        T.StructField("close", PRICE),
+        T.StructField("volume", T.LongType()),
+        *[T.StructField(f, T.DoubleType()) for f in FEATURES],
+    ]
+)
+
+BRONZE_WITH_PATHS = T.StructType(
+    [f for f in BRONZE.fields if f.name != "loaded_at"]
+    + [
+        T.StructField("blob_path", T.StringType()),
+        T.StructField("bar_pos", T.IntegerType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+INGEST_STATE = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("requested_on", T.DateType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("last_refreshed", T.DateType()),
+        T.StructField("n_bars", T.IntegerType()),
+        T.StructField("blob_path", T.StringType()),
+        T.StructField("stale", T.BooleanType()),
+        T.StructField("body", T.BinaryType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
+LANDED = T.StructType(
+    [
+        T.StructField("blob_path", T.StringType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("last_refreshed", T.DateType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("content_length", T.LongType()),
+    ]
+)

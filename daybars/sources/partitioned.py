@@ -1,70 +1,88 @@
-"""Tables stored by the month of a date column (``bar_date`` by default) and updated a few months at a time.
-
-Incremental jobs replace only the months their changes fall in, with Spark's dynamic
-partition overwrite. Rows are staged below the checkpoint folder first, because they
-are usually computed from the same table they replace. Each month is swapped whole; a
-reader may see some months of a batch already replaced while it commits.
+"""Tables stored by the month of a date column and updated a few months at a time.
+
+A table is a folder of version folders and a small manifest that names, for every month, the
+version folder that holds it. A write fills a new version folder with the months that change
+and then replaces the manifest in one step. So readers see all months of a write or none, a job
+may read the months that it is about to replace, and a job stopped at any point leaves the last
+complete table, on which it can be run again. Superseded folders are kept; retention is a
+separate housekeeping task.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from daybars.session import fresh_dir
+from daybars.sources.snapshots import file_system, read_text_file, replace_text_file
 
 MONTH = "bar_month"
+MANIFEST = "_MONTHS"
+UNDATED = "undated"
 
 
-def with_month(df: DataFrame, date_col: str = "bar_date") -> DataFrame:
-    return df.withColumn(MONTH, F.date_format(date_col, "yyyy-MM"))
+def _month(date_col: str) -> F.Column:
+    return F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit(UNDATED))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def live_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder that holds each month; empty when the table was never written."""
+    return json.loads(read_text_file(spark, f"{path}/{MANIFEST}") or "{}")
 
 
-def read_by_month(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
-    """The table without ``bar_month``; with ``months``, only those month folders.
+def exists(spark: SparkSession, path: str) -> bool:
+    return read_text_file(spark, f"{path}/{MANIFEST}") is not None
 
-    Naming the folders avoids listing every month of the table, which matters on object
-    stores; months that do not exist yet are skipped.
-    """
-    if months is None:
-        return spark.read.parquet(path).drop(MONTH)
-    folders = [f"{path}/{MONTH}={m}" for m in sorted(set(months)) if m is not None]
-    folders = [f for f in folders if exists(spark, f)]
+
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    """The rows of some month folders; without folders an empty table."""
     if not folders:
-        return spark.read.parquet(path).where(F.lit(False)).drop(MONTH)
-    return spark.read.option("basePath", path).parquet(*folders).drop(MONTH)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(folders))
 
 
-def write_by_month(df: DataFrame, path: str, date_col: str = "bar_date") -> None:
-    """Write a whole table partitioned by month, replacing any earlier one.
+def read_by_month(spark: SparkSession, path: str, schema: StructType, months: list[str] | None = None) -> DataFrame:
+    """The table, or only some of its months; those it doesn't hold have no rows.
 
-    Rows are grouped by month first so that each month is one file rather than one per
-    task; a month holds at most about 21 rows per ticker.
+    Folders are read by name, so the store never lists the months that aren't needed.
     """
-    with_month(df, date_col).repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    live = live_folders(spark, path)
+    wanted = live if months is None else set(months) & set(live)
+    return read_folders(spark, [live[m] for m in wanted], schema)
 
 
 def distinct_months(df: DataFrame, date_col: str = "bar_date") -> list[str]:
     """Months holding ``df``'s dates: bounded by the calendar, so fine on the driver."""
-    return [r[MONTH] for r in with_month(df.select(date_col), date_col).select(MONTH).distinct().collect()]
-
-
-def replace_months(spark: SparkSession, rows: DataFrame, path: str, date_col: str = "bar_date") -> None:
-    """Replace, at ``path``, every month present in ``rows`` with exactly those rows."""
-    staging = fresh_dir(spark, "staged-months")
-    with_month(rows, date_col).write.parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition(MONTH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    return [r[0] for r in df.select(_month(date_col)).distinct().collect()]
+
+
+def write_version(df: DataFrame, path: str, date_col: str = "bar_date") -> dict[str, str]:
+    """Write rows to a new version folder that nothing reads yet; returns its folder for each month.
+
+    Rows are gathered by month before they are written; a month too large for one file is
+    spread over several tasks.
+    """
+    spark, version = df.sparkSession, f"{path}/version-{uuid.uuid4().hex}"
+    df.withColumn(MONTH, _month(date_col)).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(version)
+    _, fs, folder = file_system(spark, version)
+    names = [x.getPath().getName() for x in fs.listStatus(folder) if x.isDirectory()]
+    return {name.split("=", 1)[1]: f"{version}/{name}" for name in names}
+
+
+def publish(spark: SparkSession, path: str, folders: dict[str, str]) -> None:
+    """Make ``folders`` the table: the one step that readers notice."""
+    replace_text_file(spark, f"{path}/{MANIFEST}", json.dumps(folders, indent=1, sort_keys=True))
+
+
+def write_by_month(df: DataFrame, path: str, date_col: str = "bar_date") -> None:
+    """Write a whole table, replacing any earlier one."""
+    publish(df.sparkSession, path, write_version(df, path, date_col))
+
+
+def replace_months(df: DataFrame, path: str, date_col: str = "bar_date", months: list[str] | None = None) -> None:
+    """Replace the months present in ``df``, and any others named in ``months``, with exactly its rows."""
+    kept = {m: folder for m, folder in live_folders(df.sparkSession, path).items() if m not in (months or [])}
+    publish(df.sparkSession, path, kept | write_version(df, path, date_col))

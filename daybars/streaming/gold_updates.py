@@ -1,14 +1,14 @@
 """Apply new bar loads to stored silver and gold, rewriting only what they change.
 
-Both tables are stored partitioned by the bar's month. New loads touch the silver
-months of their bar dates. A changed or inserted bar alters its own gold row and the
-next ``LOOKBACK_ROWS`` rows of its ticker only (every feature looks back at most that
-many rows), so gold is recomputed for the affected tickers and only that stretch of
-rows is replaced, in the months it falls in. A daily batch therefore rewrites about
-one month of each table, not the whole history.
-
-Months are replaced as described in :mod:`daybars.sources.partitioned`. Applying the
-same loads again changes nothing, so a batch replayed after a stop is harmless.
+Both tables are stored by the bar's month. New loads touch the silver months of their bar
+dates. A changed or inserted bar alters its own gold row and the next ``LOOKBACK_ROWS`` rows
+of its ticker only (every feature looks back at most that many rows), so only that stretch of
+gold is computed again, from the months that hold it and the rows before it. A daily batch
+therefore reads and rewrites the last few months, not the whole history.
+
+Applying the same loads again changes nothing, and each table switches to its new months in
+one step. So a batch that was stopped anywhere can be run again: what was already written is
+found unchanged, and the rest follows.
 """
 
 from __future__ import annotations
@@ -21,25 +21,26 @@ from pyspark.sql import functions as F
 
 from daybars.operators.features import LOOKBACK_ROWS, gold_features
 from daybars.operators.silver import silver_dedup
-from daybars.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
-from daybars.session import fresh_dir
-from daybars.sources.partitioned import distinct_months, exists, read_by_month, replace_months, write_by_month
-from daybars.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
+from daybars.schemas import BRONZE, BRONZE_COLUMNS, GOLD, GOLD_COLUMNS
+from daybars.sources.partitioned import distinct_months, read_by_month, replace_months, write_by_month
+from daybars.sources.snapshots import current_snapshot, read_snapshot, staged, write_snapshot
 
 KEY = ["ticker", "bar_date"]
 CUTOFF_TABLE = "load_cutoff"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A month-partitioned table without its partition column."""
-    return read_by_month(spark, path)
+def read_silver(spark: SparkSession, table_root: str, months: list[str] | None = None) -> DataFrame:
+    return read_by_month(spark, f"{table_root}/silver", BRONZE, months)
+
+
+def read_gold(spark: SparkSession, table_root: str, months: list[str] | None = None) -> DataFrame:
+    return read_by_month(spark, f"{table_root}/gold", GOLD, months)
 
 
 def build_tables(spark: SparkSession, loads: DataFrame, table_root: str) -> None:
     """First full build of silver and gold, with the cutoff (latest loaded_at) beside them."""
-    silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
-    write_by_month(silver_dedup(loads), silver_dir)
-    write_by_month(gold_features(read_table(spark, silver_dir)), gold_dir)
+    write_by_month(silver_dedup(loads), f"{table_root}/silver")
+    write_by_month(gold_features(read_silver(spark, table_root)), f"{table_root}/gold")
     write_snapshot(loads.agg(F.max("loaded_at").alias("cutoff")), f"{table_root}/{CUTOFF_TABLE}")
 
 
@@ -49,9 +50,28 @@ def stored_cutoff(spark: SparkSession, table_root: str) -> dt.datetime | None:
     return read_snapshot(spark, f"{table_root}/{CUTOFF_TABLE}").first()["cutoff"]
 
 
-def _changed_gold(silver: DataFrame, touched: DataFrame) -> DataFrame:
+def _months_to_read(silver: DataFrame, span: DataFrame) -> list[str]:
+    """Months that hold the changed stretch of any ticker or the rows that its features look at.
+
+    Only the key columns are read, and only one row per ticker and month is shuffled.
+    """
+    month = F.trunc("bar_date", "month")
+    counts = silver.groupBy("ticker", month.alias("month")).agg(F.count(F.lit(1)).alias("n")).join(span, "ticker")
+    first, last = F.trunc("_first", "month"), F.trunc("_last", "month")
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    earlier, later = by_month.rowsBetween(Window.unboundedPreceding, -1), by_month.rowsBetween(1, Window.unboundedFollowing)
+    # Rows of other months that lie between this one and the changed stretch.
+    before = F.coalesce(F.sum(F.when(F.col("month") < first, F.col("n"))).over(later), F.lit(0))
+    after = F.coalesce(F.sum(F.when(F.col("month") > last, F.col("n"))).over(earlier), F.lit(0))
+    near = F.when(F.col("month") < first, before < LOOKBACK_ROWS).when(F.col("month") > last, after < LOOKBACK_ROWS).otherwise(True)
+    # Bars without a date come after all others, so they may follow any change.
+    return distinct_months(counts.withColumn("_near", near).where("_near or month is null"), "month")
+
+
+def _changed_gold(spark: SparkSession, table_root: str, touched: DataFrame) -> DataFrame:
     """Gold rows that may differ after the touched keys changed."""
     span = touched.groupBy("ticker").agg(F.min("bar_date").alias("_first"), F.max("bar_date").alias("_last"))
+    silver = read_silver(spark, table_root, _months_to_read(read_silver(spark, table_root), span))
     affected = silver.join(span.select("ticker"), "ticker", "left_semi")
     order = Window.partitionBy("ticker").orderBy(F.col("bar_date").asc_nulls_last())
     whole = Window.partitionBy("ticker")
@@ -66,33 +86,21 @@ def _changed_gold(silver: DataFrame, touched: DataFrame) -> DataFrame:
 
 def apply_loads(spark: SparkSession, new_loads: DataFrame, table_root: str) -> tuple[DataFrame, DataFrame]:
     """Merge ``new_loads`` into stored silver and gold; returns the updated tables."""
-    silver_dir, gold_dir = f"{table_root}/silver", f"{table_root}/gold"
     new_loads = new_loads.select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not exists(spark, silver_dir):
-            build_tables(spark, new_loads, table_root)
-            return read_table(spark, silver_dir), read_table(spark, gold_dir)
-        if new_loads.isEmpty():
-            return read_table(spark, silver_dir), read_table(spark, gold_dir)
-        touched = new_loads.select(*KEY).distinct()
-        old_months = read_by_month(spark, silver_dir, distinct_months(touched))
-        merged = silver_dedup(old_months.select(*BRONZE_COLUMNS).unionByName(new_loads))
-        replace_months(spark, merged, silver_dir)
-
-        silver = read_table(spark, silver_dir)
-        staged_dir = fresh_dir(spark, "changed-gold")
-        _changed_gold(silver, touched).write.parquet(staged_dir)
-        changed = spark.read.parquet(staged_dir)
-        old_gold = read_by_month(spark, gold_dir, distinct_months(changed))
-        kept = old_gold.join(changed.select(*KEY), KEY, "left_anti")
-        replace_months(spark, kept.unionByName(changed), gold_dir)
-
-        cutoff = new_loads.agg(F.max("loaded_at").alias("cutoff"))
-        previous = stored_cutoff(spark, table_root)
-        if previous is not None:
-            cutoff = cutoff.select(F.greatest(F.col("cutoff"), F.lit(previous).cast("timestamp")).alias("cutoff"))
-        write_snapshot(cutoff, f"{table_root}/{CUTOFF_TABLE}")
-        return silver, read_table(spark, gold_dir)
+        if not new_loads.isEmpty():
+            touched = new_loads.select(*KEY).distinct()
+            stored = read_silver(spark, table_root, distinct_months(touched))
+            replace_months(silver_dedup(stored.unionByName(new_loads)), f"{table_root}/silver")
+
+            changed = staged(_changed_gold(spark, table_root, touched), "changed-gold")
+            kept = read_gold(spark, table_root, distinct_months(changed)).join(changed.select(*KEY), KEY, "left_anti")
+            replace_months(kept.unionByName(changed), f"{table_root}/gold")
+
+            latest, previous = new_loads.agg(F.max("loaded_at")).first()[0], stored_cutoff(spark, table_root)
+            cutoff = max(x for x in (latest, previous) if x is not None)
+            write_snapshot(spark.createDataFrame([(cutoff,)], "cutoff timestamp"), f"{table_root}/{CUTOFF_TABLE}")
+        return read_silver(spark, table_root), read_gold(spark, table_root)
     finally:
         new_loads.unpersist()
 

@@ -1,8 +1,8 @@
 """Streaming jobs over arriving documents, replies and bar loads.
 
 Each job is a ``foreachBatch`` sink: the micro-batch is processed with the same batch
-operators, and the stored tables are replaced by new snapshots, so they are readable and
-consistent after every batch. Progress lives in the checkpoint folder; because every
+operators, and each stored table switches to its changed months in one step, so it is readable
+and consistent after every batch. Progress lives in the checkpoint folder; because every
 merge is idempotent (greatest key wins), a batch replayed after a stop gives the same
 tables, and no input row is lost or counted twice.
 """
@@ -12,21 +12,28 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybars.operators.merge import reduce_batch
 from daybars.operators.payloads import accepted_bars, inspect_documents, raw_scan
-from daybars.operators.responses import INGEST_COLUMNS, files_to_land, ingest_outcomes
+from daybars.operators.responses import INGEST_COLUMNS, files_to_land, final_attempts, ingest_outcomes
 from daybars.plans.load import OUTCOME_COLUMNS
-from daybars.schemas import BAR_COLUMNS, BRONZE_COLUMNS
-from daybars.session import fresh_dir
-from daybars.sources.partitioned import distinct_months, exists, read_by_month, replace_months, write_by_month
+from daybars.schemas import BAR_COLUMNS, BRONZE_COLUMNS, BRONZE_WITH_PATHS, INGEST_STATE, LANDED
+from daybars.sources.partitioned import (
+    distinct_months,
+    live_folders,
+    publish,
+    read_by_month,
+    read_folders,
+    replace_months,
+    write_version,
+)
 from daybars.sources.raw_store import land_files
-from daybars.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
 from daybars.streaming.gold_updates import apply_loads
 
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -50,13 +57,11 @@ def load_batch(spark: SparkSession, documents: DataFrame, table_root: str, run_a
             "overwrite"
         ).parquet(f"{table_root}/load_outcomes/batch_id={batch_id}")
         bars = accepted_bars(inspected).select(*BAR_COLUMNS, "source", "blob_path", "bar_pos")
-        stamped = F.lit(run_at).cast("timestamp").alias("loaded_at")
-        bronze_dir = f"{table_root}/bronze_with_paths"
-        if not exists(spark, bronze_dir):
-            write_by_month(reduce_batch(bars).select("*", stamped), bronze_dir)
-        elif not bars.isEmpty():
-            stored = read_by_month(spark, bronze_dir, distinct_months(bars)).drop("loaded_at")
-            replace_months(spark, reduce_batch(stored.unionByName(bars)).select("*", stamped), bronze_dir)
+        if not bars.isEmpty():
+            bronze_dir = f"{table_root}/bronze_with_paths"
+            stored = read_by_month(spark, bronze_dir, BRONZE_WITH_PATHS, distinct_months(bars)).drop("loaded_at")
+            merged = reduce_batch(stored.unionByName(bars)).withColumn("loaded_at", F.lit(run_at).cast("timestamp"))
+            replace_months(merged, bronze_dir)
     finally:
         inspected.unpersist()
 
@@ -79,57 +84,52 @@ def start_load_stream(
 
 
 def stream_bronze(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_by_month(spark, f"{table_root}/bronze_with_paths").select(*BRONZE_COLUMNS)
+    return read_by_month(spark, f"{table_root}/bronze_with_paths", BRONZE_WITH_PATHS).select(*BRONZE_COLUMNS)
 
 
 # --- replies into landed files --------------------------------------------------------------
 
 
-def ingest_batch(spark: SparkSession, replies: DataFrame, store_root: str, table_root: str, batch_id: int) -> None:
+def ingest_batch(spark: SparkSession, replies: DataFrame, store_root: str, table_root: str) -> None:
     """Fold one batch of replies into the per-(ticker, day) outcomes and the landed files.
 
-    The stored outcome of a key keeps its deciding attempt's body, so a later attempt
-    in a later batch replaces it exactly as a single run would. Only the dated paths
-    touched by the batch are reconsidered and their winner is (re)written. Files are
-    never deleted: a path landed from an ok reply stays if a later reply for the same
-    ticker and day fails and no other ok reply shares the path.
+    The stored outcome of a key keeps its deciding attempt's body, so a later attempt in a
+    later batch replaces it exactly as a single run would. Only the dated paths touched by the
+    batch are reconsidered and their winner is written again.
+
+    The new outcomes become visible last, after the files and the table of landed files. A batch
+    stopped before that starts from the old outcomes again and comes to the same decisions.
+
+    The table of landed files lists what a single run would land. A file whose reply was overruled
+    by a later, failed one leaves that table, but stays in the store.
     """
-    state_dir = f"{table_root}/ingest_state"
-    batch = ingest_outcomes(replies).withColumn("_batch", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = ingest_outcomes(replies).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _fold_replies(spark, batch, store_root, table_root, state_dir, batch_id)
+        if not batch.isEmpty():
+            _fold_replies(spark, batch, store_root, table_root)
     finally:
         batch.unpersist()
 
 
-def _fold_replies(
-    spark: SparkSession, batch: DataFrame, store_root: str, table_root: str, state_dir: str, batch_id: int
-) -> None:
-    keys = ["ticker", "requested_on"]
-    if exists(spark, state_dir):
-        months = distinct_months(batch, "requested_on")
-        state = read_by_month(spark, state_dir, months)
-        touched = batch.select(*keys).distinct()
-        # Staged: the months read here are replaced below, before the paths are used.
-        staged = fresh_dir(spark, "ingest-old-paths")
-        state.join(touched, keys, "left_semi").select("blob_path").write.parquet(staged)
-        old_paths = spark.read.parquet(staged)
-        both = state.join(touched, keys, "left_semi").unionByName(batch)
-        w = Window.partitionBy(*keys).orderBy(F.col("received_at").desc(), F.col("request_id").desc())
-        decided = both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        replace_months(spark, state.join(touched, keys, "left_anti").unionByName(decided), state_dir, "requested_on")
-    else:
-        old_paths = spark.createDataFrame([], "blob_path string")
-        write_by_month(batch, state_dir, "requested_on")
-    state = read_by_month(spark, state_dir)
-    paths = old_paths.unionByName(batch.select("blob_path")).where(F.col("blob_path").isNotNull()).distinct()
-    wanted = files_to_land(state.join(paths, "blob_path", "left_semi"))
-    landed_dir = f"{table_root}/landed"
-    landed = land_files(wanted, store_root).withColumn("_batch", F.lit(batch_id))
-    if current_snapshot(spark, landed_dir) is not None:
-        previous = read_snapshot(spark, landed_dir)
-        landed = previous.join(wanted.select("blob_path"), "blob_path", "left_anti").unionByName(landed)
-    write_snapshot(landed, landed_dir)
+def _fold_replies(spark: SparkSession, batch: DataFrame, store_root: str, table_root: str) -> None:
+    state_dir, landed_dir, keys = f"{table_root}/ingest_state", f"{table_root}/landed", ["ticker", "requested_on"]
+    stored = read_by_month(spark, state_dir, INGEST_STATE, distinct_months(batch, "requested_on"))
+    decided = final_attempts(stored.unionByName(batch))
+    folders = live_folders(spark, state_dir) | write_version(decided, state_dir, "requested_on")
+    state = read_folders(spark, list(folders.values()), INGEST_STATE)
+
+    overruled = stored.join(batch.select(*keys), keys, "left_semi")
+    paths = overruled.select("blob_path", "last_refreshed").union(batch.select("blob_path", "last_refreshed"))
+    paths = paths.where("blob_path is not null").distinct().persist()
+    # Replies of other days may share a path. Their months are found without reading any body.
+    sharing = distinct_months(state.select("blob_path", "requested_on").join(paths, "blob_path", "left_semi"), "requested_on")
+    sharing = read_folders(spark, [folders[m] for m in sharing], INGEST_STATE)
+    wanted = files_to_land(sharing.join(paths, "blob_path", "left_semi"))
+    months = distinct_months(paths, "last_refreshed")
+    kept = read_by_month(spark, landed_dir, LANDED, months).join(paths, "blob_path", "left_anti")
+    replace_months(kept.unionByName(land_files(wanted, store_root)), landed_dir, "last_refreshed", months)
+    paths.unpersist()
+    publish(spark, state_dir, folders)
 
 
 def start_ingest_stream(
@@ -142,14 +142,19 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     return _start(
         replies,
-        lambda df, batch_id: ingest_batch(spark, df, store_root, table_root, batch_id),
+        lambda df, batch_id: ingest_batch(spark, df, store_root, table_root),
         checkpoint,
         available_now,
     )
 
 
 def stream_ingest_outcomes(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_by_month(spark, f"{table_root}/ingest_state").select(*INGEST_COLUMNS)
+    return read_by_month(spark, f"{table_root}/ingest_state", INGEST_STATE).select(*INGEST_COLUMNS)
+
+
+def stream_landed_files(spark: SparkSession, table_root: str) -> DataFrame:
+    """The files that the replies so far land: one row per dated path."""
+    return read_by_month(spark, f"{table_root}/landed", LANDED)
 
 
 # --- bar loads into silver and gold ---------------------------------------------------------

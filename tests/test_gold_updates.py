@@ -1,10 +1,10 @@
 import datetime as dt
-import os
 from decimal import Decimal
 
 from daybars.operators.features import gold_features
 from daybars.operators.silver import silver_dedup
 from daybars.schemas import BRONZE
+from daybars.sources.partitioned import live_folders
 from daybars.streaming import gold_updates
 
 T0 = dt.datetime(2024, 1, 1)
@@ -27,20 +27,10 @@ def _series(ticker, start, days, loaded_at, bump=0):
     return out
 
 
-def _files(path):
-    found = {}
-    for folder, _, names in os.walk(path):
-        for name in names:
-            if name.endswith(".parquet"):
-                full = os.path.join(folder, name)
-                found[full] = os.path.getmtime(full)
-    return found
-
-
 def test_incremental_update_equals_full_rebuild_and_leaves_other_months(spark, scratch):
     base = _series("A", dt.date(2023, 1, 2), 200, T0) + _series("B", dt.date(2023, 1, 2), 200, T0)
     gold_updates.build_tables(spark, _loads(spark, base), scratch)
-    before = _files(f"{scratch}/gold")
+    before = live_folders(spark, f"{scratch}/gold")
     newer = [
         ("A", dt.date(2023, 3, 1), Decimal(1), Decimal(1), Decimal(1), Decimal("55.5"), 7, "yahoo_finance", T1),
         ("A", dt.date(2023, 3, 4), Decimal(1), Decimal(1), Decimal(1), Decimal("66"), 8, "alpha_vantage", T1),
@@ -49,9 +39,8 @@ def test_incremental_update_equals_full_rebuild_and_leaves_other_months(spark, s
     _, gold = gold_updates.apply_loads(spark, _loads(spark, newer), scratch)
     full = gold_features(silver_dedup(_loads(spark, base + newer)))
     assert sorted(gold.collect()) == sorted(full.collect())
-    after = _files(f"{scratch}/gold")
-    untouched = [p for p in before if "bar_month=2023-01" in p or "bar_month=2023-07" in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
+    after = live_folders(spark, f"{scratch}/gold")
+    assert {m for m in before if after[m] == before[m]} == {"2023-01", "2023-02", "2023-06", "2023-07", "2023-08", "2023-09"}
     assert gold_updates.stored_cutoff(spark, scratch) == T1
     # Applying the same loads again changes nothing.
     _, again = gold_updates.apply_loads(spark, _loads(spark, newer), scratch)
