@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybars.operators import evaluation as ev
 from daybars.operators import features as feat
 from daybars.operators import history as hist
-from daybars.operators import labels, load_audit, merge, payloads, quality, responses
+from daybars.operators import labels, load_audit, merge, payloads, point_in_time, quality, responses
 from daybars.operators.outcomes import run_summary as _run_summary
 from daybars.plans import backfill as backfill_plan
 from daybars.plans import daily_refresh as refresh_plan
@@ -28,11 +28,13 @@ from daybars.operators.silver import silver_cast as _silver_cast
 from daybars.operators.silver import silver_dedup as _silver_dedup
 from daybars.plans import transform
 from daybars.session import apply_conf, fresh_dir
-from daybars.sources.snapshots import read_snapshot, write_snapshot
+from daybars.sources.snapshots import read_snapshot, staged, write_snapshot
 from daybars.sources.tables import read_table
 
 # Default run clock for the load jobs; pass another to the plan functions.
-DEFAULT_RUN_AT = dt.datetime(2027, 1, 10, 0, 0, 0)
+DEFAULT_RUN_AT = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+# The backfilled histories first, then all dated documents, whose paths begin with their year.
+LOAD_RUNS = [("historical/", DEFAULT_RUN_AT), ("20", DEFAULT_RUN_AT + dt.timedelta(days=1))]
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +139,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated (ticker, bar_date) keys in the load log, silver and gold."""
-    loads = read_table(spark, data_dir, "bar_loads")
-    silver = _silver(spark, data_dir)
-    return quality.check_unique_key(
-        {"bar_loads": loads, "silver": silver, "gold": feat.gold_features(silver)}
-    )
+    apply_conf(spark)
+    loads, root = read_table(spark, data_dir, "bar_loads"), fresh_dir(spark, "check_unique_key")
+    silver = transform.write_silver(spark, loads, root)
+    gold = transform.write_gold(spark, silver, root)
+    return quality.check_unique_key({"bar_loads": loads, "silver": silver, "gold": gold})
 
 
 def check_rsi_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +152,10 @@ def check_rsi_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen assertions of the transform as violations and pass/fail."""
-    silver = _silver(spark, data_dir)
-    return quality.quality_report(silver, feat.gold_features(silver))
+    """The thirteen assertions of the transform as violations and pass/fail, stored beside the tables."""
+    apply_conf(spark)
+    root = fresh_dir(spark, "quality_report")
+    return transform.run_transform(spark, read_table(spark, data_dir, "bar_loads"), root).quality
 
 
 def job_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +175,14 @@ def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold from only what had been loaded 48 hours after the start of each day, stored like gold."""
+    apply_conf(spark)
+    root = fresh_dir(spark, "point_in_time_features")
+    write_snapshot(point_in_time.point_in_time_features(read_table(spark, data_dir, "bar_loads")), f"{root}/gold")
+    return read_snapshot(spark, f"{root}/gold")
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's training frame, stored; logs its size and fails when it is empty."""
     root = fresh_dir(spark, "training_set")
@@ -267,8 +278,14 @@ def payload_detect_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-document acceptance with a reason and the number of bars sent."""
-    return payloads.payload_quarantine(_inspected(spark, data_dir))
+    """Whole-document acceptance with a reason and the number of bars sent.
+
+    Rejected documents are also stored apart, with their reason and a readable detail.
+    """
+    root = fresh_dir(spark, "payload_quarantine")
+    outcomes = staged(_inspected(spark, data_dir).select(*load_plan.OUTCOME_COLUMNS), "document-outcomes")
+    write_snapshot(payloads.rejected_documents(outcomes), f"{root}/rejected_documents")
+    return payloads.payload_quarantine(outcomes)
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +341,13 @@ def job_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.bronze
 
 
+def job_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after the historical backfill and then all dated documents were merged into it."""
+    apply_conf(spark)
+    docs = read_table(spark, data_dir, "price_documents")
+    return load_plan.run_loads(spark, docs, fresh_dir(spark, "job_load_merge"), LOAD_RUNS).bronze
+
+
 # --- provider replies -------------------------------------------------------------------
 
 

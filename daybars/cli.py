@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = apply_conf(SparkSession.builder.appName(f"daybars-{args.job}").getOrCreate())
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     if args.job == "ingest":
         from daybars.plans.ingest import run_ingest
 

@@ -2,8 +2,8 @@
 
 Folds are laid out from per-year counts, which are bounded by the calendar, so no step
 here replicates rows per fold or gathers a fold's rows into one task. Per-fold metrics
-are grouped aggregations over the scored test rows; the exact ROC area uses prefix sums
-split into score buckets so that no single task has to sort a whole fold.
+are grouped aggregations over the scored test rows; positions across a fold are running sums
+over ranges of about equal size, so that no single task has to sort a whole fold.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybars.operators.labels import with_next_day_label
+from daybars.operators.prefix_sums import with_sum_before
 from daybars.schemas import FEATURES
 
 LOG = logging.getLogger(__name__)
@@ -139,11 +140,8 @@ def holdout_split(
         .groupBy("test_year", "fold_holdout", "ticker")
         .agg(F.sum("n").alias("n_rows"))
     )
-    later = Window.partitionBy("test_year").orderBy(F.col("ticker").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    after = F.coalesce(F.sum("n_rows").over(later), F.lit(0))
-    held = F.least(F.col("n_rows"), F.greatest(F.lit(0), F.col("fold_holdout") - after))
+    per_ticker = with_sum_before(per_ticker, "test_year", F.col("ticker").desc(), "n_rows", "after")
+    held = F.least(F.col("n_rows"), F.greatest(F.lit(0), F.col("fold_holdout") - F.col("after")))
     return per_ticker.select(
         F.col("test_year").cast("int").alias("test_year"),
         "ticker",
@@ -300,36 +298,19 @@ def roc_auc(
     group: str = "test_year",
     score: str = "probability",
     label: str = "target",
-    buckets: int = 4096,
 ) -> DataFrame:
     """Exact area under the ROC curve per group, tied scores counting one half.
 
     AUC = (sum over positives of negatives scored lower, plus half the ties) / (P * N).
-    Rows are first reduced to one count pair per distinct score; the running count of
-    lower negatives is split into a prefix over score buckets (one small row per bucket)
-    and a prefix within each bucket, so the sort is spread over ``buckets`` tasks.
+    Rows are first reduced to one count pair per distinct score; the running count of lower
+    negatives is taken over ranges of scores of about equal size, so no task sorts a fold.
     Arithmetic stays in integers until the final division. NULL for a one-class group.
     """
     per_score = scored.groupBy(group, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    per_score = _score_position(per_score, group, score, buckets)
-    per_bucket = per_score.groupBy(group, "_bucket").agg(F.sum("_neg").alias("_bucket_neg"))
-    lower_buckets = Window.partitionBy(group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_bucket = per_bucket.withColumn(
-        "_neg_before_bucket", F.coalesce(F.sum("_bucket_neg").over(lower_buckets), F.lit(0))
-    ).drop("_bucket_neg")
-    lower_in_bucket = Window.partitionBy(group, "_bucket").orderBy(score).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = per_score.withColumn(
-        "_neg_before", F.coalesce(F.sum("_neg").over(lower_in_bucket), F.lit(0))
-    ).join(F.broadcast(per_bucket), [group, "_bucket"])
-    twice_wins = F.col("_pos").cast("decimal(38,0)") * (
-        (F.col("_neg_before") + F.col("_neg_before_bucket")) * 2 + F.col("_neg")
-    ).cast("decimal(38,0)")
+    ranked = with_sum_before(per_score, group, F.col(score).asc(), "_neg", "_neg_before")
+    twice_wins = F.col("_pos").cast("decimal(38,0)") * (F.col("_neg_before") * 2 + F.col("_neg")).cast("decimal(38,0)")
     per_group = ranked.groupBy(group).agg(
         F.sum(twice_wins).alias("_twice_wins"),
         F.sum("_pos").cast("bigint").alias("n_pos"),

@@ -24,11 +24,10 @@ class DailyRefreshResult:
         return ingest_failed or bool(self.load.summary.first()["any_failed"])
 
 
-def overlay_store(documents: DataFrame, landed: DataFrame) -> DataFrame:
+def overlay_store(documents: DataFrame, landed: DataFrame, files: DataFrame) -> DataFrame:
     """The document table with every landed file replacing or adding its path."""
-    return documents.select("blob_path", "content").join(
-        landed.select("blob_path"), "blob_path", "left_anti"
-    ).unionByName(landed.select("blob_path", "content"))
+    others = documents.select("blob_path", "content").join(landed.select("blob_path"), "blob_path", "left_anti")
+    return others.unionByName(files.select("blob_path", "content"))
 
 
 def run_daily_refresh(
@@ -41,10 +40,10 @@ def run_daily_refresh(
 ) -> DailyRefreshResult:
     """Ingest, then load the whole store into bronze, then rebuild silver and gold.
 
-    The load takes the landed files as they were written, without listing the store again. Every table is written before any
-    verdict is drawn; the outcome tables of both steps are kept.
+    The load reads the landed files by path, without listing the store or decoding replies again.
+    Every table is written before any verdict is drawn; the outcome tables of both steps are kept.
     """
     ingest = run_ingest(spark, responses, store_root, f"{table_root}/ingest")
-    load = run_load(spark, overlay_store(documents, ingest.files), f"{table_root}/load", run_at)
+    load = run_load(spark, overlay_store(documents, ingest.landed, ingest.files), f"{table_root}/load", run_at)
     transform = run_transform(spark, load.bronze, f"{table_root}/transform")
     return DailyRefreshResult(ingest, load, transform)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybars.operators.outcomes import run_summary
 from daybars.operators.responses import INGEST_COLUMNS, files_to_land, ingest_outcomes
-from daybars.sources.raw_store import land_files, landable
+from daybars.sources.raw_store import land_files, read_files
 from daybars.sources.snapshots import read_snapshot, write_snapshot
 
 
@@ -43,7 +43,7 @@ def run_ingest(
     return IngestResult(
         outcomes=stored,
         landed=read_snapshot(spark, f"{table_root}/landed_daily"),
-        files=landable(files_to_land(outcomes)),
+        files=read_files(read_snapshot(spark, f"{table_root}/landed_daily"), store_root),
         summary=ingest_run_summary(stored),
     )
 
