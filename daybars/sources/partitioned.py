@@ -1,6 +1,6 @@
 """Tables stored by the month of a date column and updated a few months at a time.
 
-A table is a folder of version folders and a small manifest that names, for every month, the
+A table with a ``ticker`` column is a folder of version folders and a small manifest that names, for every month, the
 version folder that holds it. A write fills a new version folder with the months that change
 and then replaces the manifest in one step. So readers see all months of a write or none, a job
 may read the months that it is about to replace, and a job stopped at any point leaves the last
@@ -22,6 +22,7 @@ from daybars.sources.snapshots import file_system, read_text_file, replace_text_
 MONTH = "bar_month"
 MANIFEST = "_MONTHS"
 UNDATED = "undated"
+LONG_HISTORY = 240
 
 
 def _month(date_col: str) -> F.Column:
@@ -40,7 +41,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
     """The rows of some month folders; without folders an empty table."""
     if not folders:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
     return spark.read.schema(schema).parquet(*sorted(folders))
 
 
@@ -62,11 +63,14 @@ def distinct_months(df: DataFrame, date_col: str = "bar_date") -> list[str]:
 def write_version(df: DataFrame, path: str, date_col: str = "bar_date") -> dict[str, str]:
     """Write rows to a new version folder that nothing reads yet; returns its folder for each month.
 
-    Rows are gathered by month before they are written; a month too large for one file is
-    spread over several tasks.
+    Rows are gathered by month before they are written. With more shuffle partitions than
+    ``LONG_HISTORY`` has months, each month is spread by ticker over several tasks and files.
     """
     spark, version = df.sparkSession, f"{path}/version-{uuid.uuid4().hex}"
-    df.withColumn(MONTH, _month(date_col)).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(version)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.hash("ticker"), F.lit(max(1, tasks // LONG_HISTORY)))
+    dated = df.withColumn(MONTH, _month(date_col))
+    dated.repartition(tasks, MONTH, share).write.partitionBy(MONTH).parquet(version)
     _, fs, folder = file_system(spark, version)
     names = [x.getPath().getName() for x in fs.listStatus(folder) if x.isDirectory()]
     return {name.split("=", 1)[1]: f"{version}/{name}" for name in names}

@@ -99,7 +99,7 @@ def apply_loads(spark: SparkSession, new_loads: DataFrame, table_root: str) -> t
 
             latest, previous = new_loads.agg(F.max("loaded_at")).first()[0], stored_cutoff(spark, table_root)
             cutoff = max(x for x in (latest, previous) if x is not None)
-            write_snapshot(spark.createDataFrame([(cutoff,)], "cutoff timestamp"), f"{table_root}/{CUTOFF_TABLE}")
+            write_snapshot(spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("cutoff")), f"{table_root}/{CUTOFF_TABLE}")
         return read_silver(spark, table_root), read_gold(spark, table_root)
     finally:
         new_loads.unpersist()
