@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybars.llm.storage import stored
+
 WINDOW = 10
 # Share of an item's windows that a document must hold, or else how many in a row: a passage of 29 words.
 MIN_SHARE = 0.4
@@ -22,7 +24,8 @@ MIN_RUN = 20
 MIN_CONSISTENT = 0.8
 # Windows with fewer literal words say too little about their origin and match word for word only.
 MIN_LITERALS = 5
-BROADCAST_ROWS = 2_000_000
+# Size up to which the items' windows are sent to all tasks instead of being shuffled.
+BROADCAST_BYTES = 100_000_000
 # Units of measure and currency that count as one when they follow a number.
 UNITS = (
     "mm|cm|m|km|in|ft|yd|mi|mg|g|kg|lb|lbs|oz|t|ml|l|s|sec|min|h|hr|hrs|hours|minutes|seconds|days|weeks|months|years|"
@@ -70,7 +73,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: doc_id, item_id, share, n_slots, consistent.
 
     ``share`` is the part of the item's windows found in the document, ``consistent`` the part
-    of slots whose item value keeps its most frequent document value (1 without slots).
+    of slots whose item value keeps its most frequent document value (1 without slots). Of several
+    copies in a document the one with the greatest share is reported.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns
     are ignored. Null and empty texts match nothing; an item of a few words matches wherever they
@@ -90,18 +94,27 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.withColumn("telling", _literals(F.col("kinds")) >= MIN_LITERALS)
     sizes = items.groupBy("item_key", "item_id").agg(F.count("*").alias("size"), F.count_if("telling").alias("n_telling"))
     hashes = F.when(F.col("telling"), F.array_distinct(F.array("template", "exact"))).otherwise(F.array("exact"))
-    items = items.select("item_key", "start", "length", "telling", F.struct("kinds", F.col("words").alias("item_values")).alias("window"), F.explode(hashes).alias("hash"))
-    items = items.groupBy("item_key", "hash").agg(F.min_by("window", "start").alias("window"), F.collect_list(F.struct("start", "length", "telling")).alias("places"))
-    if items.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    items = items.select("item_key", "kinds", F.struct("start", "length", "telling", F.col("words").alias("item_values")).alias("place"), F.explode(hashes).alias("hash"))
+    items = stored(items.groupBy("item_key", "hash").agg(F.first("kinds").alias("kinds"), F.sort_array(F.collect_list("place")).alias("places")), "item_windows")
+    held = F.transform("places", lambda x: F.octet_length(F.concat_ws("", x["item_values"])) + 32 * F.size(x["item_values"]))
+    if (items.agg(F.sum(100 + 2 * F.aggregate(held, F.lit(0), lambda x, y: x + y))).first()[0] or 0) <= BROADCAST_BYTES:
         items = F.broadcast(items)
 
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     windows = docs.select("row_key", _plain(F.col("text")).alias("plain")).select("row_key", F.inline(_windows(F.col("plain"), F.array(*(F.lit(n) for n in lengths)))))
     hashes = F.when(F.col("template") == F.col("exact"), F.array("exact")).otherwise(F.array("template", "exact"))
-    found = windows.select("row_key", "start", F.explode(hashes).alias("hash")).join(items, "hash").dropDuplicates(["row_key", "item_key", "hash"])
-    # An item has few windows, so one document's hits for one item are few too.
-    hits = F.collect_set(F.struct("start", "window.kinds", "window.item_values")).alias("hits")
-    found = found.groupBy("row_key", "item_key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), hits)
+    found = windows.select("row_key", "start", F.explode(hashes).alias("hash")).join(items, "hash")
+    # A text may hold several copies of an item, some changed and some not. Windows at the same
+    # distance from their place in the item make up one copy. Words put in or left out change the
+    # distance, so all windows together are judged as well, each at its first place.
+    together = F.struct(F.lit(None).cast("int").alias("copy"), F.lit(0).alias("at"), F.col("places"))
+    apart = F.transform("places", lambda x: F.struct((F.col("start") - x["start"]).alias("copy"), F.col("start").alias("at"), F.array(x).alias("places")))
+    found = found.select("row_key", "item_key", "hash", "start", "kinds", F.inline(F.concat(F.array(together), apart)))
+    found = found.dropDuplicates(["row_key", "item_key", "hash", "copy", "at"])
+    # An item has few windows, so the hits of one copy are few too.
+    hits = F.collect_set(F.struct("start", "kinds", F.col("places")[0]["item_values"].alias("item_values"))).alias("hits")
+    places = F.array_distinct(F.flatten(F.collect_list(F.transform("places", lambda x: x.dropFields("item_values"))))).alias("places")
+    found = found.groupBy("row_key", "item_key", "copy").agg(places, hits)
     # Another version of an item can only match where its windows have enough literal words.
     telling = F.size(F.filter("places", lambda x: x["telling"]))
     share = F.greatest(F.size("places") / F.col("size"), F.when(F.col("n_telling") > 0, telling / F.col("n_telling")))
@@ -112,11 +125,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         zipped = F.transform("hits", lambda x: F.arrays_zip(x["kinds"].alias("kinds"), x["item_values"].alias("item_values"), F.slice(words, x["start"], F.size(x["kinds"])).alias("doc_values")))
         return F.filter(F.flatten(zipped), lambda x: x["kinds"].rlike(SLOT))
 
-    pairs = ["row_key", "doc_id", "item_key", "item_id", "share"]
+    pairs = ["row_key", "doc_id", "item_key", "item_id", "copy", "share"]
     slot = F.flatten(F.transform(F.array(F.split(F.lower(_plain(F.col("text"))), " ")), slots))
-    matched = found.join(docs, "row_key").select(*pairs, slot.alias("slots")).dropDuplicates(["row_key", "item_key"])
+    matched = found.join(docs, "row_key").select(*pairs, slot.alias("slots")).dropDuplicates(["row_key", "item_key", "copy"])
     values = matched.select(*pairs, F.explode_outer("slots").alias("slot")).groupBy(*pairs, "slot.kinds", "slot.item_values", "slot.doc_values")
     values = values.agg(F.count("slot").alias("times")).groupBy(*pairs, "kinds", "item_values").agg(F.max("times").alias("most"), F.sum("times").alias("all"))
     judged = values.groupBy(*pairs).agg(F.sum("most").alias("most"), F.sum("all").alias("n_slots"))
     consistent = F.when(F.col("n_slots") > 0, F.col("most") / F.col("n_slots")).otherwise(1.0)
-    return judged.select("doc_id", "item_id", "share", "n_slots", consistent.alias("consistent")).where(F.col("consistent") >= MIN_CONSISTENT)
+    judged = judged.withColumn("consistent", consistent).where(F.col("consistent") >= MIN_CONSISTENT)
+    best = F.max(F.struct("share", "consistent", "n_slots")).alias("best")
+    return judged.groupBy("row_key", "doc_id", "item_key", "item_id").agg(best).select("doc_id", "item_id", "best.share", "best.n_slots", "best.consistent")

@@ -149,6 +149,16 @@ def test_names_that_open_sentences_are_slots(spark):
     assert found == {0: 1, 1: 1, 2: 1, 3: 1}
 
 
+def test_a_changed_copy_does_not_hide_a_verbatim_one(spark):
+    # An invented question, once with other values and once word for word, in both orders.
+    question = "{0} has {1} red apples in her basket. {0} gives {2} of them to {3}. How many apples does {0} have left?"
+    item, other = question.format("Maria", 5, 2, "Tom"), question.format("Anna", 7, 3, "Paul").replace("Anna gives", "Eva gives").replace("does Anna", "does Ida")
+    texts = [f"{other} {item}", f"{item} {other}", f"{other} {other} and {item}"]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.consistent for r in leaked_items(spark.createDataFrame(list(enumerate(texts)), DOCS), items).collect()}
+    assert found == {0: 1, 1: 1, 2: 1}
+
+
 def test_short_slot_rich_and_long_items_leak(spark):
     rng = random.Random(6)
     long = [f"w{k}x" for k in rng.sample(range(10**5, 10**6), 300)]
