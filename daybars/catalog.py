@@ -9,7 +9,6 @@ below the session's checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +16,18 @@ from pyspark.sql import functions as F
 from daybars.operators import evaluation as ev
 from daybars.operators import features as feat
 from daybars.operators import history as hist
-from daybars.operators import labels, load_audit, merge, payloads, point_in_time, quality, responses
+from daybars.operators import backtest, labels, load_audit, merge, payloads, point_in_time, providers, quality, responses, watchlist
 from daybars.operators.outcomes import run_summary as _run_summary
 from daybars.plans import backfill as backfill_plan
 from daybars.plans import daily_refresh as refresh_plan
 from daybars.plans import ingest as ingest_plan
 from daybars.plans import load as load_plan
+from daybars.plans import model_store, signals
 from daybars.plans import walk_forward as wf
 from daybars.operators.silver import silver_cast as _silver_cast
 from daybars.operators.silver import silver_dedup as _silver_dedup
 from daybars.plans import transform
-from daybars.session import apply_conf, fresh_dir
+from daybars.session import apply_conf, checkpoint_root, fresh_dir
 from daybars.sources.snapshots import read_snapshot, staged, write_snapshot
 from daybars.sources.tables import read_table
 
@@ -63,6 +63,20 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.bar_revisions(read_table(spark, data_dir, "bar_loads"))
 
 
+def provider_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the days that both providers have and how far their closes differ."""
+    return providers.provider_reconcile(read_table(spark, data_dir, "bar_loads"))
+
+
+def job_watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table: bars, last request and backfill of every watched ticker."""
+    apply_conf(spark)
+    tables = (read_table(spark, data_dir, x) for x in ("watchlist", "bar_loads", "price_responses", "history_rows"))
+    root = fresh_dir(spark, "job_watchlist_status")
+    write_snapshot(watchlist.watchlist_status(*tables), f"{root}/watchlist_status")
+    return read_snapshot(spark, f"{root}/watchlist_status")
+
+
 def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late bars are loaded, per source and load year."""
     apply_conf(spark)
@@ -475,22 +489,48 @@ def _stored_training(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     return read_snapshot(spark, f"{root}/training_set")
 
 
-def _fold_fits(spark: SparkSession, data_dir: str):
-    root = fresh_dir(spark, "direction_fit")
-    training = _stored_training(spark, data_dir, root)
-    folds = ev.walk_forward_folds(training).cache()
-    return wf.fold_fits(spark, training, folds, ev.TRAIN_START_YEAR)
+def _model_store(spark: SparkSession) -> str:
+    """Where all model jobs of a cluster keep and find fold models."""
+    return f"{checkpoint_root(spark)}/daybars/models"
+
+
+def _fold_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[model_store.FoldModel]]:
+    training = _stored_training(spark, data_dir, fresh_dir(spark, "fold_models"))
+    folds = staged(ev.walk_forward_folds(training), "folds")
+    return training, model_store.fold_models(spark, training, folds, ev.TRAIN_START_YEAR, _model_store(spark))
 
 
 def direction_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold: rows fitted and held out, best round and holdout log loss against the prior."""
-    return wf.fit_rows_frame(spark, _fold_fits(spark, data_dir))
+    return wf.fit_rows_frame(spark, _fold_models(spark, data_dir)[1])
 
 
 def direction_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold's test year scored by that fold's model."""
-    fits = _fold_fits(spark, data_dir)
-    return reduce(DataFrame.unionByName, [scored for _, _, scored in fits])
+    """Each fold's test year scored by that fold's saved model."""
+    return model_store.score_folds(spark, *_fold_models(spark, data_dir))
+
+
+def job_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the return of the tickers predicted to rise and of all tickers.
+
+    Both returns compounded per test year are stored beside the daily ones.
+    """
+    training, models = _fold_models(spark, data_dir)
+    root = fresh_dir(spark, "job_backtest")
+    write_snapshot(backtest.daily_returns(model_store.score_folds(spark, training, models), training), f"{root}/daily")
+    daily = read_snapshot(spark, f"{root}/daily")
+    write_snapshot(backtest.yearly_returns(daily), f"{root}/yearly")
+    return daily
+
+
+def job_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals of the latest trading day from the final model, which is fitted and saved first."""
+    apply_conf(spark)
+    root = fresh_dir(spark, "job_daily_signals")
+    silver = transform.write_silver(spark, read_table(spark, data_dir, "bar_loads"), root)
+    gold = transform.write_gold(spark, silver, root)
+    wf.final_model(spark, staged(ev.training_set(gold), "training"), ev.TRAIN_START_YEAR, f"{root}/model")
+    return signals.run_daily_signals(spark, gold, f"{root}/model", root)
 
 
 def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,5 +542,5 @@ def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per fold of the walk-forward evaluation (the final model is saved too)."""
-    result = wf.run_walk_forward(spark, _gold(spark, data_dir), fresh_dir(spark, "job_walk_forward"))
+    result = wf.run_walk_forward(spark, _gold(spark, data_dir), fresh_dir(spark, "job_walk_forward"), model_store=_model_store(spark))
     return result.metrics
