@@ -47,7 +47,7 @@ def test_exact_auc_matches_pair_counting_and_binned_is_close(spark, seed):
     rnd = random.Random(seed)
     pairs = [(round(rnd.random() ** 2, rnd.choice([2, 3, 6])), rnd.randint(0, 1)) for _ in range(400)]
     scored = _scored(spark, pairs)
-    exact = ev.roc_auc(scored, buckets=16).first().roc_auc
+    exact = ev.roc_auc(scored).first().roc_auc
     assert exact == pytest.approx(_brute_auc(pairs), abs=1e-12)
     assert ev.roc_auc_binned(scored).first().roc_auc_approx == pytest.approx(exact, abs=0.005)
     # Any strictly increasing transform leaves the area unchanged.
