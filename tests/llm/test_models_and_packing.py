@@ -15,7 +15,7 @@ from daybars.llm.fingerprints import fingerprints, likeness
 from daybars.llm.language_model import score_texts
 from daybars.llm.packing import pack, plan, token_pieces
 from daybars.llm.personal_data import find_personal_data, span_digests
-from daybars.llm.quality import score, train
+from daybars.llm.quality import labelled_sample, score, train
 from daybars.llm.transcripts import decode, parse_transcripts
 
 DOCS = "doc_id long, text string"
@@ -190,6 +190,15 @@ def test_quality_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in score(spark.createDataFrame([(None,), ("",)], "text string"), weights).collect())
 
 
+def test_labelled_sample_is_bounded_and_the_same_for_any_partitions(spark):
+    docs = spark.createDataFrame([(k, None if k == 7 else f"text {k // 3}") for k in range(300)], DOCS)
+    labels = spark.createDataFrame([(k, None if k % 10 == 0 else k % 2) for k in range(0, 400, 2)] + [(7, 1)], "doc_id long, label int")
+    samples = [sorted(map(tuple, labelled_sample(docs.repartition(n), labels, max_rows=20).collect())) for n in (1, 16)]
+    assert samples[0] == samples[1] and len(set(samples[0])) == 20
+    whole = set(map(tuple, labelled_sample(docs, labels).collect()))
+    assert whole == {(f"text {k // 3}", 0) for k in range(0, 300, 2) if k % 10} | {("", 1)}
+
+
 def test_pipeline_keeps_what_the_classifier_keeps(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.queries, "quality_weights", lambda *_: None)
     monkeypatch.setattr(corpus_pipeline, "score", lambda docs, _: docs.withColumn("score", F.col("text").cast("double")))
