@@ -49,12 +49,11 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.expr("left(text, n_chars - int(floor(n_chars / 3)))"), F.substr("next_text", F.lit(1), third))
     rows = rows.withColumn("edited", F.coalesce(edited, F.lit("")))
-    keys = ["range", "place", "real", "doc_id", "n_chars", "edited_sha256"]
-    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
-    both = rows.select(*keys, F.explode(F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"))
-    signed = fingerprints(both.select(*keys, "v.version", "v.text"), [*keys, "version"])
-    own, other = (F.max(F.when(F.col("version") == k, F.col("fingerprint"))) for k in (0, 1))
-    signed = signed.groupBy(*keys).agg(own.alias("fingerprint"), other.alias("edited_fingerprint"))
+    # Terms are grouped by two numbers only, as every sample of every term carries its keys.
+    keys = ["range", "place"]
+    signed = fingerprints(rows, keys, "text", "edited").withColumnRenamed("fingerprint_2", "edited_fingerprint")
+    facts = rows.select(*keys, "real", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    signed = facts.join(signed, keys)
     following = F.lead("fingerprint").over(Window.partitionBy("range").orderBy("place"))
     signed = signed.withColumn("next_fingerprint", following).where("real")
     return signed.select(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-GROUP = 2
+GROUP = 4
 # A table has steps of LEVELS quantiles each; a step covers the lowest 32nd of the one before.
 LEVELS = 512
 STEPS = 4
@@ -48,18 +48,23 @@ def _table(values: list[float]) -> Column:
     return F.split(F.lit(",".join(f"{x:.6g}" for x in values)), ",").cast("array<float>")
 
 
-def weighted_terms(text: Column) -> Column:
-    """The distinct words of a text as an array of (term, weight): 64-bit hash and count.
+def weighted_terms(*texts: Column) -> Column:
+    """The distinct words of one or two texts as an array of (term, weight, in0, in1).
 
-    The sorted hashes are cut where the value changes. A text without words has one term, that
-    of the empty word, so that empty texts are like each other only.
+    A term is a word's hash, its weight the count; in0 and in1 tell which texts hold the word just so
+    often. The sorted hashes, which hold the text's number in their lowest bit, are cut where the
+    value changes. A text without words has one term, that of the empty word, so that empty texts are
+    like each other only.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
-    words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-    hashes = F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
+    words = [F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r")), WHITE_SPACE) for text in texts]
+
+    def numbered(k: int):
+        return lambda word: F.xxhash64(word).bitwiseAND(F.lit(~1)).bitwiseOR(F.lit(k))
+
+    hashes = [F.transform(w, numbered(k)) for k, w in enumerate(words)]
     # A one-element array binds each intermediate array to a name, so that it is made once.
     ends = F.transform(
-        F.array(hashes),
+        F.array(F.sort_array(F.concat(*hashes))),
         lambda h: F.struct(
             h.alias("h"),
             F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == F.size(h) - 1) | (F.get(h, i) != F.get(h, i + 1))).alias("e"),
@@ -72,7 +77,16 @@ def weighted_terms(text: Column) -> Column:
             lambda end, k: F.struct(F.get(x["h"], end).alias("term"), (end - F.coalesce(F.get(x["e"], k - 1), F.lit(-1))).alias("weight")),
         ),
     )
-    return F.get(runs, F.lit(0))
+
+    def joined(run: Column, k: Column, all_runs: Column) -> Column:
+        """A run, and whether the run of the same word in the other text is as long."""
+        term, second = run["term"].bitwiseAND(F.lit(~1)), run["term"].bitwiseAND(F.lit(1)) == 1
+        other = F.get(all_runs, F.when(second, k - 1).otherwise(k + 1))
+        both = F.coalesce((other["term"].bitwiseAND(F.lit(~1)) == term) & (other["weight"] == run["weight"]), F.lit(False))
+        # The second text's run is left out where the first one's stands for both.
+        return F.when(~(second & both), F.struct(term.alias("term"), run["weight"].alias("weight"), (~second).alias("in0"), (second | both).alias("in1")))
+
+    return F.get(F.transform(runs, lambda x: F.filter(F.transform(x, lambda run, k: joined(run, k, x)), lambda run: run.isNotNull())), F.lit(0))
 
 
 def _quantile(table: Column, bits: Column) -> Column:
@@ -83,34 +97,49 @@ def _quantile(table: Column, bits: Column) -> Column:
     return F.get(table, place)
 
 
-def _sample(number: Column, r_table: Column, c_table: Column) -> Column:
-    """The least value over a text's terms, with the kept pair's hash in the lower half."""
-    h = F.xxhash64("term", number)
-    more = F.xxhash64(h)
-    r, ln_c = _quantile(r_table, h), _quantile(c_table, more)
-    b = F.shiftright(h, BITS).bitwiseAND(F.lit(2**24 - 1)) * F.lit(2.0**-24)
-    t = F.floor(F.col("ln_weight") / r + b)
-    value = ((ln_c - r * (t - b) - r + F.lit(256.0)) * F.lit(2.0**21)).cast("long")
-    kept = F.shiftrightunsigned(more, 32).bitwiseXOR((t * F.lit(40503)).bitwiseAND(F.lit(2**32 - 1)))
-    return F.min(F.shiftleft(value, 32).bitwiseOR(kept))
-
-
-def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """``keys`` and the ``fingerprint`` of each text: 64 samples as 256 hexadecimal digits.
+def fingerprints(texts: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """``keys`` and a fingerprint of each text column: 64 samples as 256 hexadecimal digits.
 
-    ``keys`` must tell rows apart; rows with equal keys are taken as one longer text. Where
-    ``texts`` is already partitioned by some of the keys, nothing is shuffled.
+    One or two text ``columns`` (by default ``text``) can be given; words that both hold are sampled
+    once. The results are named ``fingerprint`` and ``fingerprint_2``. ``keys`` must tell rows apart;
+    rows with equal keys are taken as one longer text. Every sample of every word carries the keys,
+    so they should be small. Where ``texts`` is already partitioned by some of the keys, nothing is
+    shuffled.
     """
     r_table, c_table = _table(_gamma_quantiles(upper=True)), _table([math.log(x) for x in _gamma_quantiles(upper=False)])
-    terms = texts.select(*keys, F.inline(weighted_terms(F.col(text)))).withColumn("ln_weight", F.ln("weight"))
+    columns = columns or ("text",)
+    versions, group = range(len(columns)), range(GROUP)
+    terms = texts.select(*keys, F.inline(weighted_terms(*(F.col(c) for c in columns))))
+    terms = terms.withColumn("ln_weight", F.ln("weight"))
     # A few samples at a time keep the generated aggregation small enough to be compiled well.
     terms = terms.withColumn("part", F.explode(F.array(*(F.lit(k) for k in range(SAMPLES // GROUP)))))
-    samples = [_sample(F.col("part") * GROUP + i, r_table, c_table).alias(f"s{i}") for i in range(GROUP)]
-    signed = terms.groupBy(*keys, "part").agg(*samples)
-    digits = F.concat(*(F.lpad(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(65535))), 4, "0") for i in range(GROUP)))
-    signed = signed.select(*keys, "part", F.lower(digits).alias("digits"))
-    parts = [F.max(F.when(F.col("part") == k, F.col("digits"))) for k in range(SAMPLES // GROUP)]
-    return signed.groupBy(*keys).agg(F.concat(*parts).alias("fingerprint"))
+    # Each step names what the next one uses more than once, so that it is computed once.
+    kept = [*keys, "part", "ln_weight", *(f"in{v}" for v in versions)]
+    drawn = terms.select(*kept, *(F.xxhash64("term", F.col("part") * GROUP + i).alias(f"h{i}") for i in group))
+    drawn = drawn.select("*", *(F.xxhash64(f"h{i}").alias(f"more{i}") for i in group))
+    uniform = [(F.shiftright(f"h{i}", BITS).bitwiseAND(F.lit(2**24 - 1)) * F.lit(2.0**-24)).alias(f"b{i}") for i in group]
+    gammas = [_quantile(r_table, F.col(f"h{i}")).alias(f"r{i}") for i in group] + [_quantile(c_table, F.col(f"more{i}")).alias(f"c{i}") for i in group]
+    drawn = drawn.select(*kept, *(f"more{i}" for i in group), *uniform, *gammas)
+    drawn = drawn.select("*", *(F.floor(F.col("ln_weight") / F.col(f"r{i}") + F.col(f"b{i}")).alias(f"t{i}") for i in group))
+
+    def ranked(i: int) -> Column:
+        """The value that the kept term has the least of, with the kept pair's hash in the lower half."""
+        t, r = F.col(f"t{i}"), F.col(f"r{i}")
+        value = ((F.col(f"c{i}") - r * (t - F.col(f"b{i}")) - r + F.lit(256.0)) * F.lit(2.0**21)).cast("long")
+        pair = F.shiftrightunsigned(f"more{i}", 32).bitwiseXOR((t * F.lit(40503)).bitwiseAND(F.lit(2**32 - 1)))
+        return F.shiftleft(value, 32).bitwiseOR(pair).alias(f"v{i}")
+
+    drawn = drawn.select(*keys, "part", *(f"in{v}" for v in versions), *(ranked(i) for i in group))
+    least = [F.min(F.when(F.col(f"in{v}"), F.col(f"v{i}"))).alias(f"s{i}_{v}") for i in group for v in versions]
+    signed = drawn.groupBy(*keys, "part").agg(*least)
+
+    def digits(v: int) -> Column:
+        return F.lower(F.concat(*(F.lpad(F.hex(F.col(f"s{i}_{v}").bitwiseAND(F.lit(65535))), 4, "0") for i in group)))
+
+    signed = signed.select(*keys, "part", *(digits(v).alias(f"digits{v}") for v in versions))
+    names = ["fingerprint", "fingerprint_2"]
+    whole = [F.concat(*(F.max(F.when(F.col("part") == k, F.col(f"digits{v}"))) for k in range(SAMPLES // GROUP))).alias(names[v]) for v in versions]
+    return signed.groupBy(*keys).agg(*whole)
 
 
 def likeness(a: str, b: str) -> Column:
