@@ -22,7 +22,7 @@ from daybars.plans import backfill as backfill_plan
 from daybars.plans import daily_refresh as refresh_plan
 from daybars.plans import ingest as ingest_plan
 from daybars.plans import load as load_plan
-from daybars.plans import model_store, signals
+from daybars.plans import model_store, screening, signals
 from daybars.plans import walk_forward as wf
 from daybars.operators.silver import silver_cast as _silver_cast
 from daybars.operators.silver import silver_dedup as _silver_dedup
@@ -77,6 +77,12 @@ def job_watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{root}/watchlist_status")
 
 
+def job_screen_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars with impossible prices or one-day spikes, set aside from the silver table."""
+    apply_conf(spark)
+    return screening.run_screening(spark, read_table(spark, data_dir, "bar_loads"), fresh_dir(spark, "job_screen_bars"))[1]
+
+
 def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late bars are loaded, per source and load year."""
     apply_conf(spark)
