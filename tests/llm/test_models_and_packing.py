@@ -100,6 +100,15 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_two_texts_are_fingerprinted_together_as_alone(spark):
+    rows = [(0, "a b b c", "a b c c d"), (1, "", "a"), (2, None, ""), (3, "x y x", "x y x"), (4, "p q", "r s"), (5, " a\tb\n", "b a")]
+    texts = spark.createDataFrame(rows, "id int, text string, other string")
+    together = {r.id: (r.fingerprint, r.fingerprint_2) for r in fingerprints(texts, ["id"], "text", "other").collect()}
+    first, second = ({r.id: r.fingerprint for r in fingerprints(texts, ["id"], x).collect()} for x in ("text", "other"))
+    assert together == {k: (first[k], second[k]) for k in range(len(rows))}
+    assert {k for k in first if first[k] == second[k]} == {2, 3, 5}
+
+
 def test_fingerprints_of_long_texts(spark):
     # Every word once against every word twice: a similarity of one half.
     once = [" ".join(f"n{i}x{k}" for k in range(20_000)) for i in range(16)]
