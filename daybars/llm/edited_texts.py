@@ -43,7 +43,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     characters from the start of the next document in descending order of doc_id. Returns
     doc_id, n_chars, edited_text's SHA-256, both fingerprints, ``near_edited`` and
     ``near_next`` (likeness to the next document). Null texts count as empty; equal texts have
-    equal fingerprints; an empty table gives an empty result.
+    equal fingerprints; an empty table gives an empty result. Other columns are not read.
     """
     rows = with_next_text(docs).withColumn("n_chars", F.length("text"))
     third = F.floor(F.col("n_chars") / 3).cast("int")

@@ -152,7 +152,8 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 1, samples: int
     seatings for each token; ``base_score`` by word frequencies with one added to each.
 
     ``docs`` needs ``doc_id`` and ``text``. Null and empty texts consist of their end. Without
-    training rows every token has the same probability. Exact repeats get equal scores.
+    training rows every token has the same probability. Exact repeats get equal scores. Other columns
+    are read only as far as ``training`` needs them, and not returned.
     """
     parts = blocks.partitions(docs)
     row_key = F.xxhash64("doc_id", "text")

@@ -101,7 +101,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3) -> DataFrame:
     what only the learned patterns found.
 
     ``docs`` needs ``doc_id`` and ``text``. Null and empty texts have no spans. Exact repeats of
-    a row share their row_key, the hash of both columns, and are listed once.
+    a row share their row_key, the hash of both columns, and are listed once. Other
+    columns are not read.
     """
     text = F.coalesce("text", F.lit(""))
     digit = text.rlike("[0-9]")
