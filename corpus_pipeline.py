@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before kept and writes what it keeps, so a run can
-be looked into or taken up again between any two stages. Empty tables pass through all stages.
+Each stage takes the documents that the one before kept and writes what it keeps, so the documents
+between any two stages can be looked into. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
