@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybars.operators.direction_model import probability_up
+from daybars.operators.boosted_trees import BoostedTrees
+from daybars.operators.direction_model import load_model, probability_up
 from daybars.schemas import FEATURES
 from daybars.sources.snapshots import read_snapshot, write_snapshot
 
 
-def score_day(gold: DataFrame, model: PipelineModel, as_of: dt.date) -> DataFrame:
+def score_day(gold: DataFrame, model: BoostedTrees, as_of: dt.date) -> DataFrame:
     """Probability of an up day for every gold row of ``as_of``; NULL where a feature is missing."""
     complete = F.forall(F.array(*FEATURES), lambda x: x.isNotNull())
     rows = gold.where(F.col("bar_date") == F.lit(as_of)).withColumn("complete", complete).fillna(0.0, FEATURES)
@@ -28,5 +28,5 @@ def run_daily_signals(spark: SparkSession, gold: DataFrame, model_path: str, tab
     """
     as_of = as_of or gold.agg(F.max("bar_date")).first()[0]
     table = f"{table_root}/signals/bar_date={as_of}"
-    write_snapshot(score_day(gold, PipelineModel.load(model_path), as_of), table)
+    write_snapshot(score_day(gold, load_model(spark, model_path), as_of), table)
     return read_snapshot(spark, table)
