@@ -115,3 +115,14 @@ def test_gold_over_stored_silver_uses_one_exchange(spark, scratch):
     plan = features.gold_features(spark.read.parquet(f"{scratch}/silver"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_means_and_volumes_take_the_same_work_for_any_length(spark):
+    silver = _bars(spark, "GAPS", [10, 20, 30, 40, 50, 60, 70], [1, None, 3, None, None, None, None])
+    silver = silver.withColumn("close", F.when(~F.col("close").isin(10, 40), F.col("close")))
+    gold = features.gold_features(silver)
+    # A moving frame would add up its 50 rows again for every row.
+    assert "RowFrame, -49" not in gold._jdf.queryExecution().optimizedPlan().toString()
+    rows = gold.orderBy("bar_date").collect()
+    assert [r.ma_5d for r in rows] == [None, 20, 25, 25, 100 / 3, 40, 52.5]
+    assert [r.volume_ratio_20d for r in rows] == [1, None, 1.5, None, None, None, None]
