@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -73,12 +72,25 @@ def train(labelled: DataFrame, max_rows: int = 3000, epochs: int = 4, rate: floa
     """Learn from ``labelled`` (text, label 0 or 1): one weight per table row.
 
     At most ``max_rows`` documents are used, those with the least hash of their text, so that
-    the fit takes the same memory for any table. Rows without a label are ignored. Without any
-    labelled row all weights are 0 and every score is 0.5.
+    the fit takes the same memory for any table. One task fits them; only the weights leave it.
+    Rows without a label are ignored. Without any labelled row all weights are 0 and every score
+    is 0.5.
     """
-    sample = labelled.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    sample: pd.DataFrame = sample.orderBy(F.xxhash64("text"), "label").limit(max_rows).toPandas()
-    documents = [(*_counted(text), int(label)) for text, label in zip(sample.text, sample.label)]
+    text = F.coalesce("text", F.lit(""))
+    sample = labelled.where("label is not null").select(text.alias("text"), F.col("label").cast("int").alias("label"), F.xxhash64(text).alias("text_key"))
+    sample = sample.orderBy("text_key", "label").limit(max_rows)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("text_key", "ascending"), ("label", "ascending")])
+        return pa.table({"weights": [_fitted(table.column("text").to_pylist(), table.column("label").to_pylist(), epochs, rate).tobytes()]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "weights binary").collect()
+    return np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(BUCKETS, np.float32)
+
+
+def _fitted(texts: list[str], labels: list[int], epochs: int, rate: float) -> np.ndarray:
+    """One weight per table row, from gradient descent over the texts in a shuffled order."""
+    documents = [(*_counted(text), label) for text, label in zip(texts, labels)]
     random = np.random.Generator(np.random.PCG64(5))
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = np.zeros((2, DIMENSIONS), np.float32)

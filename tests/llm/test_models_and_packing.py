@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from daybars.llm import quality
 from daybars.llm.decontamination import leaked_items
 from daybars.llm.edited_texts import fingerprint_edits
 from daybars.llm.fingerprints import fingerprints, likeness
@@ -199,6 +200,13 @@ def test_quality_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in score(spark.createDataFrame([(None,), ("",)], "text string"), weights).collect())
 
 
+def test_quality_is_fitted_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_counted", None)  # in this process only, not in the tasks
+    weights = train(spark.createDataFrame([("good text", 1), ("bad | bad", 0)], "text string, label int"))
+    assert weights.any()
+    assert not train(spark.createDataFrame([], "text string, label int")).any()
+
+
 def test_labelled_sample_is_bounded_and_the_same_for_any_partitions(spark):
     docs = spark.createDataFrame([(k, None if k == 7 else f"text {k // 3}") for k in range(300)], DOCS)
     labels = spark.createDataFrame([(k, None if k % 10 == 0 else k % 2) for k in range(0, 400, 2)] + [(7, 1)], "doc_id long, label int")
