@@ -60,16 +60,34 @@ def _counted(parts: int):
                 number = np.full(again.sum(), 255)
                 number[last] = times - 255 * (again - 1)
                 run = np.repeat(run, again)
-                yield blocks.pack(part[run].astype(np.int32), piece.column("key").to_numpy()[row[run]], entry[run] | number.astype(np.uint64), 0)
+                yield _compressed(blocks.pack(part[run].astype(np.int32), piece.column("key").to_numpy()[row[run]], entry[run] | number.astype(np.uint64), 0))
 
     return count
 
 
+def _compressed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The blocks with compressed features: they are kept on disk twice, as shuffled and as cached."""
+    codec = pa.Codec("zstd", compression_level=3)
+    features = [codec.compress(x, asbytes=True) for x in batch.column("features").to_pylist()]
+    return pa.record_batch([*batch.columns[:-1], pa.array(features, pa.binary())], schema=batch.schema)
+
+
+def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Key and feature of every entry; blocks are decompressed one by one, straight to their place."""
+    keys, sizes = ([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)] for name, kind in (("keys", np.int64), ("sizes", np.uint32)))
+    edges = np.cumsum([0, *(int(x.sum()) for x in sizes)])
+    key, entry, codec = np.empty(edges[-1], np.int64), np.empty(edges[-1], np.uint64), pa.Codec("zstd")
+    for own, times, packed, a, b in zip(keys, sizes, table.column("features"), edges, edges[1:]):
+        key[a:b] = np.repeat(own, times)
+        entry[a:b] = np.frombuffer(codec.decompress(packed.as_buffer(), 8 * int(b - a)), np.uint64)
+    return key, entry
+
+
 class _Share:
     """All occurrences of one partition's words; a pair is a word in a context."""
 
     def __init__(self, table: pa.Table):
-        _, self.keys, entries = blocks.unpack(table, np.uint64)
+        self.keys, entries = _entries(table)
         self.times = (entries & np.uint64(255)).astype(np.int64)
         pairs, self.pair = np.unique(entries >> np.uint64(8), return_inverse=True)
         self.customers = np.bincount(self.pair, self.times * (self.keys & 1), len(pairs)).astype(np.int64)

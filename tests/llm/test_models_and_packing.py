@@ -6,10 +6,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from daybars.llm import quality
+from daybars.llm import language_model, quality
 from daybars.llm.decontamination import leaked_items
 from daybars.llm.edited_texts import fingerprint_edits
 from daybars.llm.fingerprints import fingerprints, likeness
@@ -85,6 +86,17 @@ def test_language_model_prefers_seen_text(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_keeps_words_in_less_than_eight_bytes():
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(1))}" for _ in range(300)) for _ in range(200)]
+    batch = pa.record_batch({"key": pa.array(range(1, 401, 2), pa.int64()), "text": pa.array(texts)})
+    (counted,) = language_model._counted(1)(iter([batch]))
+    entries = np.frombuffer(counted.column("sizes")[0].as_py(), np.uint32).sum()
+    assert len(counted.column("features")[0].as_py()) < 6 * entries
+    share = language_model._Share(pa.Table.from_batches([counted]))
+    assert len(share.keys) == entries and share.times.sum() == 200 * 301
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     rng = random.Random(4)
     words = [f"u{k}" for k in range(80)]
