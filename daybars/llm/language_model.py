@@ -4,11 +4,13 @@ Each context (the word before, hashed into ``CONTEXTS`` classes) is a restaurant
 are the words that followed, and the tables it opens for a word are customers of the parent
 restaurant, which all contexts share and whose own tables draw on a uniform distribution. A
 word's seating in all restaurants depends on other words only through the restaurants' totals.
-So every task holds all occurrences of its words and seats them by itself, and only the totals,
+So every task holds all training counts of its words and seats them by itself, and only the totals,
 whose size is fixed, are added up and sent to all tasks between sweeps of the Gibbs sampler.
 
-The last sweep draws several seatings. It is repeated with the same random numbers when texts
-are scored, so that each seating is used with its own totals and sums to one over all words.
+Texts are scored by buckets. A bucket asks the tasks that hold its words for each distinct pair of
+word and context once, so what travels depends on the texts and not on the number of tasks. The last
+sweep draws several seatings. It is repeated with the same random numbers when pairs are asked for,
+so that each seating is used with its own totals and sums to one over all words.
 """
 
 from __future__ import annotations
@@ -28,43 +30,98 @@ from daybars.llm.words import Words, mix, pieces
 CONTEXTS = 1 << 16
 DISCOUNT, STRENGTH = 0.8, 1.0
 CHUNK = 4096
+GATHERED = 1 << 21
 _START = np.uint64(0x5BD1E9955BD1E995)
 _END = np.uint64(0x2545F4914F6CDD1D)
 TOTALS = pa.schema([("chunk", pa.int32()), ("sums", pa.binary())])
+ASKED = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("n", pa.int32()), ("pairs", pa.binary())])
+ANSWERS = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("n", pa.int32()), ("by_pair", pa.binary()), ("n_words", pa.int32()), ("by_word", pa.binary())])
+
+
+def _tokens(text: pa.Array | pa.ChunkedArray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, partition and pair (word and context) of every token; the end of a text is a word too."""
+    words = Words(text, lower=True)
+    rows = len(words.rows) - 1
+    # One place more per row, for the end.
+    place = words.rows[1:] + np.arange(rows)
+    word = np.full(len(words.hashes) + rows, _END)
+    word[np.setdiff1d(np.arange(len(word)), place, assume_unique=True)] = words.hashes
+    before = np.append(_START, word[:-1])
+    before[words.rows[:-1] + np.arange(rows)] = _START
+    pair = ((word & np.uint64(2**40 - 1)) << np.uint64(16)) | (mix(before) >> np.uint64(48))
+    return np.repeat(np.arange(rows), words.counts() + 1), ((word >> np.uint64(44)) % np.uint64(parts)).astype(np.int32), pair
 
 
 def _counted(parts: int):
-    """Blocks of (word, context, count) for each document; the end of a text is a word too."""
+    """Blocks of (word, context, count) for each key, counted over ``GATHERED`` tokens or more at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                words = Words(piece.column("text"), lower=True)
-                rows = len(words.rows) - 1
-                # One place more per row, for the end.
-                place = words.rows[1:] + np.arange(rows)
-                word = np.full(len(words.hashes) + rows, _END)
-                word[np.setdiff1d(np.arange(len(word)), place, assume_unique=True)] = words.hashes
-                row = np.repeat(np.arange(rows), words.counts() + 1)
-                before = np.append(_START, word[:-1])
-                before[words.rows[:-1] + np.arange(rows)] = _START
-                context = mix(before) >> np.uint64(48)
-                entry = ((word & np.uint64(2**40 - 1)) << np.uint64(24)) | (context << np.uint64(8))
-                part = (word >> np.uint64(44)) % np.uint64(parts)
-                order = np.lexsort((entry, part, row))
-                row, entry, part = row[order], entry[order], part[order]
-                run = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (entry[1:] != entry[:-1]) | (part[1:] != part[:-1])))
-                times = np.diff(np.append(run, len(row)))
-                again = (times - 1) // 255 + 1  # a count has 8 bits, larger ones take several entries
-                last = np.cumsum(again) - 1
-                number = np.full(again.sum(), 255)
-                number[last] = times - 255 * (again - 1)
-                run = np.repeat(run, again)
-                yield _compressed(blocks.pack(part[run].astype(np.int32), piece.column("key").to_numpy()[row[run]], entry[run] | number.astype(np.uint64), 0))
+        held, size = [], 0
+        for piece in (piece for batch in batches for piece in pieces(batch)):
+            row, part, pair = _tokens(piece.column("text"), parts)
+            held.append((piece.column("key").to_numpy()[row], part, pair))
+            size += len(row)
+            if size >= GATHERED:
+                yield _count_blocks(held)
+                held, size = [], 0
+        if held:
+            yield _count_blocks(held)
 
     return count
 
 
+def _count_blocks(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    key, part, pair = (np.concatenate(x) for x in zip(*held))
+    order = np.lexsort((pair, part, key))
+    key, part, pair = key[order], part[order], pair[order]
+    run = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (pair[1:] != pair[:-1]) | (part[1:] != part[:-1])))
+    times = np.diff(np.append(run, len(key)))
+    again = (times - 1) // 255 + 1  # a count has 8 bits, larger ones take several entries
+    last = np.cumsum(again) - 1
+    number = np.full(again.sum(), 255)
+    number[last] = times - 255 * (again - 1)
+    run = np.repeat(run, again)
+    return _compressed(blocks.pack(part[run], key[run], (pair[run] << np.uint64(8)) | number.astype(np.uint64), 0))
+
+
+def _distinct(docs: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Partition and value of the documents' distinct pairs, in that order; row and pair number of every token."""
+    found, rows = [], 0
+    for piece in pieces(docs):
+        row, part, pair = _tokens(piece.column("text"), parts)
+        found.append((row + rows, part, pair))
+        rows += piece.num_rows
+    row, part, pair = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((pair, part))
+    new = np.append(True, (np.diff(part[order]) != 0) | (np.diff(pair[order]) != 0))
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return part[order[new]], pair[order[new]], row, number
+
+
+def _first_of_words(part: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Marks the first pair of each word."""
+    return np.append(True, (np.diff(part) != 0) | (np.diff(pair >> np.uint64(16)) != 0))[: len(pair)]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.Codec("zstd", compression_level=3).compress(values.tobytes(), asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, shape: tuple[int, int], kind: type) -> np.ndarray:
+    return np.frombuffer(pa.Codec("zstd").decompress(packed.as_buffer(), 8 * shape[0] * shape[1]), kind).reshape(shape)
+
+
+def _found(known: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The columns of ``values`` for the ``asked`` ones among the sorted ``known``; zeros for all others."""
+    at = np.searchsorted(known, asked)
+    there = np.append(known, np.uint64(0))[at] == asked
+    there &= at < len(known)
+    out = np.zeros((len(values), len(asked)), np.int64)
+    out[:, there] = values[:, at[there]]
+    return out
+
+
 def _compressed(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The blocks with compressed features: they are kept on disk twice, as shuffled and as cached."""
     codec = pa.Codec("zstd", compression_level=3)
@@ -84,17 +141,17 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Share:
-    """All occurrences of one partition's words; a pair is a word in a context."""
+    """The training counts of one partition's words; a pair is a word in a context."""
 
     def __init__(self, table: pa.Table):
         self.keys, entries = _entries(table)
         self.times = (entries & np.uint64(255)).astype(np.int64)
-        pairs, self.pair = np.unique(entries >> np.uint64(8), return_inverse=True)
-        self.customers = np.bincount(self.pair, self.times * (self.keys & 1), len(pairs)).astype(np.int64)
-        self.context = (pairs & np.uint64(CONTEXTS - 1)).astype(np.int64)
-        self.word = np.cumsum(np.append(0, np.diff(pairs >> np.uint64(16)) != 0))[: len(pairs)]
+        self.pairs, pair = np.unique(entries >> np.uint64(8), return_inverse=True)
+        self.customers = np.bincount(pair, self.times, len(self.pairs)).astype(np.int64)
+        self.context = (self.pairs & np.uint64(CONTEXTS - 1)).astype(np.int64)
+        self.word = np.cumsum(np.append(0, np.diff(self.pairs >> np.uint64(16)) != 0))[: len(self.pairs)]
         self.counts = np.bincount(self.word, self.customers).astype(np.int64)
-        self.seed = int(table.column("part")[0].as_py())
+        self.seed = int(table.column("part")[0].as_py()) if table.num_rows else 0
 
     def seatings(self, totals: np.ndarray, samples: int, sweep: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Tables of each pair, and customers and tables of each word in the parent restaurant.
@@ -174,10 +231,8 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 1, samples: int
     are read only as far as ``training`` needs them, and not returned.
     """
     parts = blocks.partitions(docs)
-    row_key = F.xxhash64("doc_id", "text")
-    trains = F.coalesce(training, F.lit(False)).cast("long")
-    keyed = docs.select((F.shiftleft(row_key, 1).bitwiseOR(trains)).alias("key"), "text")
-    shares = keyed.mapInArrow(_counted(parts), blocks.BLOCKS).repartition(parts, "part").persist(StorageLevel.DISK_ONLY)
+    learned = docs.where(F.coalesce(training, F.lit(False))).select(F.lit(1).cast("long").alias("key"), "text")
+    shares = learned.mapInArrow(_counted(parts), blocks.BLOCKS).repartition(parts, "part").persist(StorageLevel.DISK_ONLY)
 
     def first(share: _Share) -> np.ndarray:
         known = (share.counts > 0).astype(np.int64)
@@ -188,46 +243,54 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 1, samples: int
         totals = _summed(shares, lambda share, t=totals, s=sweep: _totals(share, list(share.seatings(t, 1, s))), 1)[0]
     drawn = _summed(shares, lambda share: _totals(share, list(share.seatings(totals, samples, sweeps))), samples)
 
-    def score(table: pa.Table) -> pa.Table:
-        share = _Share(table)
-        chance = np.zeros(len(share.customers))
-        for (seated, parent, tables), own in zip(share.seatings(totals, samples, sweeps), drawn):
-            base = _root(parent, tables, own[1].sum(), own[2, 1], own[2, 0])[share.word]
-            customers, opened = own[0][share.context], own[1][share.context]
-            chance += (share.customers - DISCOUNT * seated + (STRENGTH + DISCOUNT * opened) * base) / (STRENGTH + customers)
-        counts = share.counts[share.word]
-        by_pair = [np.ones(len(counts)), counts > 0, np.log10((counts + 1) / (totals[2, 2] + totals[2, 0] + 1)), np.log10(chance / samples)]
-        keys, row = np.unique(share.keys, return_inverse=True)
-        sums = np.array([np.bincount(row, share.times * x[share.pair], len(keys)) for x in by_pair])
-        bucket = (keys >> 1) % parts
-        order = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[order], np.arange(parts + 1))
-        spans = [(k, order[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        return pa.table(
-            [pa.array([k for k, _ in spans], pa.int32()), pa.array([keys[x].tobytes() for _, x in spans], pa.binary()), pa.array([sums[:, x].T.tobytes() for _, x in spans], pa.binary())],
-            ["bucket", "keys", "sums"],
-        )
-
-    def add(table: pa.Table) -> pa.Table:
-        keys, sums = (b"".join(table.column(x).to_pylist()) for x in ("keys", "sums"))
-        keys, row = np.unique(np.frombuffer(keys, np.int64), return_inverse=True)
-        sums = np.frombuffer(sums, np.float64).reshape(-1, len(names))
-        return pa.table({"key": keys} | {x: np.bincount(row, sums[:, k], len(keys)) for k, x in enumerate(names)})
+    def ask(bucket: pa.Table) -> pa.Table:
+        part, pair, *_ = _distinct(bucket, parts)
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        number = bucket.column("bucket")[0].as_py()
+        rows = [(int(part[a]), number, int(b - a), _packed(pair[a:b])) for a, b in zip(edges, edges[1:])]
+        return pa.table(list(zip(*rows)), schema=ASKED)
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        """Customers of the asked pairs and words, then for each seating their tables."""
+        share, rows = _Share(counted), []
+        seatings = list(share.seatings(totals, samples, sweeps))
+        by_pair = np.array([share.customers, *(seated for seated, *_ in seatings)])
+        by_word = np.array([share.counts, *(x for _, *root in seatings for x in root)])
+        words = share.pairs[_first_of_words(np.zeros(len(share.pairs)), share.pairs)] >> np.uint64(16)
+        for row in range(asked.num_rows):
+            part, bucket, n = (asked.column(x)[row].as_py() for x in ("part", "bucket", "n"))
+            pair = _unpacked(asked.column("pairs")[row], (1, n), np.uint64)[0]
+            word = pair[_first_of_words(np.zeros(n), pair)] >> np.uint64(16)
+            rows.append((bucket, part, n, _packed(_found(share.pairs, by_pair, pair)), len(word), _packed(_found(words, by_word, word))))
+        return pa.table(list(zip(*rows)), schema=ANSWERS) if rows else ANSWERS.empty_table()
+
+    def score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+        part, pair, row, number = _distinct(bucket, parts)
+        answers = answers.sort_by("part")
+
+        def joined(size: str, values: str, lines: int) -> np.ndarray:
+            return np.concatenate([_unpacked(x, (lines, n.as_py()), np.int64) for n, x in zip(answers.column(size), answers.column(values))], axis=1)
+
+        customers, *seated = joined("n", "by_pair", 1 + samples)
+        counts, *roots = joined("n_words", "by_word", 1 + 2 * samples)
+        word, context = np.cumsum(_first_of_words(part, pair)) - 1, (pair & np.uint64(CONTEXTS - 1)).astype(np.int64)
+        chance = np.zeros(len(pair))
+        for own, tables, parent, root_tables in zip(drawn, seated, roots[::2], roots[1::2]):
+            base = _root(parent, root_tables, own[1].sum(), own[2, 1], own[2, 0])[word]
+            chance += (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * own[1][context]) * base) / (STRENGTH + own[0][context])
+        counts = counts[word]
+        by_pair = [np.ones(len(pair)), counts > 0, np.log10((counts + 1) / (totals[2, 2] + totals[2, 0] + 1)), np.log10(chance / samples)]
+        sums = [np.bincount(row, x[number], bucket.num_rows) for x in by_pair]
+        return pa.table([bucket.column("doc_id"), *(x.astype(np.int64) for x in sums[:2]), *sums[2:]], ["doc_id", *names])
 
     names = ["n_tokens", "n_known", "base_score", "score"]
-    scored = shares.groupBy("part").applyInArrow(score, "bucket int, keys binary, sums binary")
-    scored = scored.groupBy("bucket").applyInArrow(add, "key long, " + ", ".join(f"{x} double" for x in names))
+    buckets = blocks.bucketed(docs, ["doc_id", "text"], parts)
+    asked = buckets.groupBy("bucket").applyInArrow(ask, "part int, bucket int, n int, pairs binary")
+    answers = asked.groupBy("part").cogroup(shares.groupBy("part")).applyInArrow(
+        answer, "bucket int, part int, n int, by_pair binary, n_words int, by_word binary"
+    )
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    scored = blocks.with_answers(buckets, answers, score, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
     scored = stored(scored, "text_scores")
     shares.unpersist()
-    rows = docs.select("doc_id", (F.shiftleft(row_key, 1).bitwiseOR(trains)).alias("key"))
-    # Repeats of a row share a key, under which their equal sums were added up.
-    repeats = rows.groupBy("key").agg(F.count("*").alias("repeats"))
-    each = {x: F.col(x) / F.col("repeats") for x in names}
-    return rows.join(scored.join(repeats, "key"), "key").select(
-        "doc_id",
-        F.round(each["n_tokens"]).cast("long").alias("n_tokens"),
-        F.round(each["n_known"]).cast("long").alias("n_known"),
-        F.lit(int(totals[2, 2])).cast("long").alias("train_tokens"),
-        each["base_score"].alias("base_score"),
-        each["score"].alias("score"),
-    )
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(totals[2, 2])).cast("long").alias("train_tokens"), "base_score", "score")

@@ -97,6 +97,16 @@ def test_language_model_keeps_words_in_less_than_eight_bytes():
     assert len(share.keys) == entries and share.times.sum() == 200 * 301
 
 
+def test_language_model_sends_each_pair_once_for_many_texts():
+    texts = ["the cat sat on the mat", "The cat sat", "on the mat"] * 100
+    batch = pa.record_batch({"key": pa.array([1] * len(texts), pa.int64()), "text": pa.array(texts)})
+    pairs = Counter(p for t in texts for p in zip(["<"] + t.lower().split(), t.lower().split() + [">"]))
+    (counted,) = language_model._counted(1)(iter([batch]))
+    share = language_model._Share(pa.Table.from_batches([counted]))
+    assert len(share.times) == len(share.pairs) == len(pairs)
+    assert sorted(share.customers.tolist()) == sorted(pairs.values())
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     rng = random.Random(4)
     words = [f"u{k}" for k in range(80)]
